@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 def naive(df: DataFrame, key: str, period: str, value: str, horizon: int = 1) -> DataFrame:
     """The last observation carried ``horizon`` periods forward."""
     last = df.groupBy(key).agg(F.max(F.struct(F.col(period).alias("p"), F.col(value).alias("v"))).alias("_l"))
-    return last.select(
+    steps = last.select(key, "_l", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
+    return steps.select(
         key,
-        (F.col("_l.p") + F.explode(F.sequence(F.lit(1), F.lit(horizon)))).cast("long").alias("forecast_period"),
+        (F.col("_l.p") + F.col("_k")).cast("long").alias("forecast_period"),
         F.col("_l.v").alias("forecast_value"),
     )
 

@@ -327,3 +327,10 @@ def well_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.collect_set("well_type_code")).cast("long").alias("type_values"),
     )
     return per.where((F.col("county_values") > 1) | (F.col("name_values") > 1) | (F.col("type_values") > 1))
+
+
+def year_since_flags(spark: SparkSession, data_dir: str, since: int = 2001) -> DataFrame:
+    """The year dimension's ``is_2001_plus`` flag: year_sk >= ``since``."""
+    from petrofold.plans.marts import dim_year
+
+    return dim_year(spark, data_dir).select("year_sk", (F.col("year_sk") >= since).alias("is_2001_plus"))
