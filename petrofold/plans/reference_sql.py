@@ -41,5 +41,9 @@ def reference_queries() -> dict[str, str]:
         order: list[str] = []
         _deps(name, files, order)
         ctes = [f"{n} AS (\n{files[n]}\n)" for n in order if n != name]
-        out[name] = ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + files[name]
+        body = files[name]
+        if ctes:
+            out[name] = "WITH " + ",\n".join(ctes) + "\nSELECT * FROM (\n" + body + "\n)"
+        else:
+            out[name] = body
     return out
