@@ -59,9 +59,13 @@ def backtest(df: DataFrame, key: str, period: str, value: str, k: int = 3, min_p
             )
         ).alias("m")
     ).select("m.*")
-    return methods.groupBy("method").agg(
+    scored = methods.groupBy("method").agg(
         F.count(F.lit(1)).alias("wells"), F.avg(F.abs("err")).alias("mae"), F.avg("err").alias("bias")
     )
+    names = df.sparkSession.createDataFrame([("naive",), ("moving_average",)], "method string")
+    return names.join(scored, "method", "left").select(
+        "method", F.coalesce("wells", F.lit(0)).cast("long").alias("wells"), "mae", "bias"
+    )
 
 
 def exponential_decline(df: DataFrame, key: str, period: str, value: str, min_points: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petrofold.functions.keys import decade_label, decade_start, null_as_zero, surrogate_key
 from petrofold.functions.text import round_half_away
@@ -92,6 +93,22 @@ FACT_COLUMNS = [
     "reporting_year",
     "county",
 ]
+_LONG = {"reporting_year", "months_in_production", "records_aggregated"}
+
+
+def _schema(cols: list[str]) -> T.StructType:
+    def kind(c: str):
+        if c in _LONG:
+            return T.LongType()
+        if c.endswith(("_bbl", "_mcf")):
+            return T.DoubleType()
+        return T.StringType()
+
+    return T.StructType([T.StructField(c, kind(c)) for c in cols])
+
+
+STAGE_SCHEMA = _schema(STAGE_COLUMNS)
+WELL_YEAR_SCHEMA = _schema(WELL_YEAR_COLUMNS)
 STATUS_DEFAULT = "Unknown / Not Applicable"
 TYPE_DEFAULT = "Unknown / Other"
 

@@ -16,6 +16,7 @@ from petrofold.plans.analysis import top_wells, yearly_series
 from petrofold.plans.checks import load_checks
 from petrofold.plans.marts import (
     WELL_YEAR_COLUMNS,
+    WELL_YEAR_SCHEMA,
     code_tables,
     conform_staging,
     dedup_rows,
@@ -30,13 +31,6 @@ from petrofold.sources.tables import overwrite_table
 
 log = logging.getLogger(__name__)
 
-WELL_YEAR_SCHEMA = T.StructType(
-    [
-        T.StructField(c, T.LongType() if c in ("reporting_year", "months_in_production", "records_aggregated") else
-                      T.DoubleType() if c.endswith(("_bbl", "_mcf")) else T.StringType())
-        for c in WELL_YEAR_COLUMNS
-    ]
-)
 
 
 def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
@@ -138,12 +132,13 @@ def read_with_snapshot(spark: SparkSession, table_path: str, snapshot_path: str,
     leading zeros and years stay integers.
     """
     try:
-        df = spark.read.parquet(table_path)
+        df = spark.read.schema(schema).parquet(table_path)
+        df.limit(1).collect()
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
         export_csv(df, snapshot_path)
         return df
-    except AnalysisException as exc:
-        log.warning("reading %s failed (%s); using the snapshot", table_path, exc.getMessage() if hasattr(exc, "getMessage") else exc)
+    except Exception as exc:  # any read failure falls back to the snapshot
+        log.warning("reading %s failed (%s); using the snapshot", table_path, exc)
         return read_csv_export(spark, snapshot_path, schema)
 
 
