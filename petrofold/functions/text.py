@@ -11,10 +11,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() knows it: Unicode White_Space plus the
-# four information separators U+001C..U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.strip() knows it, as code points: tab to carriage
+# return, the four information separators, space, next line, no-break space,
+# Ogham space mark, en quad to hair space, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+_WS_CHARS = "".join(chr(c) for c in WHITE_SPACE)
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and fraction alone), optional exponent.
@@ -24,9 +30,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included.
 
-    Spark's ``trim`` removes only the ASCII space; a blank value becomes ''.
+    Plain ``trim`` removes only the ASCII space; trimming the explicit set
+    of white-space characters needs no regular expression. A blank value
+    becomes ''.
     """
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    return F.trim(c, F.lit(_WS_CHARS))
 
 
 def null_if_token(c: Column, tokens: Iterable[str]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -66,8 +67,22 @@ class Contract:
         return {c.source_header: c.name for c in self.columns}
 
 
+_CACHE: dict[tuple, object] = {}
+
+
+def _cached(spark: SparkSession, kind: str, data_dir: str, build):
+    key = (spark.sparkContext.applicationId, kind, os.path.abspath(data_dir))
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
+
+
 def load_contract(spark: SparkSession, data_dir: str) -> Contract:
-    """Read the ``ingest_contract`` table (a small, fixed-size table)."""
+    """Read the ``ingest_contract`` table (a small, fixed-size table), once per session."""
+    return _cached(spark, "contract", data_dir, lambda: _read_contract(spark, data_dir))
+
+
+def _read_contract(spark: SparkSession, data_dir: str) -> Contract:
     rows = collect_bounded(read_table(spark, data_dir, "ingest_contract"), 10_000, "ingest_contract")
     cols = []
     for r in sorted(rows, key=lambda r: r["position"]):
@@ -90,5 +105,7 @@ def load_contract(spark: SparkSession, data_dir: str) -> Contract:
 
 def load_null_tokens(spark: SparkSession, data_dir: str, origins: tuple[str, ...] | None = None) -> list[str]:
     """Null tokens, optionally only those of the given origins."""
-    rows = collect_bounded(read_table(spark, data_dir, "null_tokens"), 10_000, "null_tokens")
+    rows = _cached(
+        spark, "null_tokens", data_dir, lambda: collect_bounded(read_table(spark, data_dir, "null_tokens"), 10_000, "null_tokens")
+    )
     return sorted({r["token"] for r in rows if origins is None or r["origin"] in origins})

@@ -27,7 +27,7 @@ from petrofold.operators.cleaning import (
     whole_number_flags,
 )
 from petrofold.plans.contract import Contract, load_contract, load_null_tokens
-from petrofold.session import work_path
+from petrofold.session import ensure_checkpoint_dir, work_path
 from petrofold.sources.export import export_csv
 from petrofold.sources.tables import overwrite_table, read_table
 
@@ -52,12 +52,25 @@ def cleaned_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned report rows with their file, line and arrival time."""
     contract = load_contract(spark, data_dir)
     tokens = load_null_tokens(spark, data_dir)
-    raw = read_table(spark, data_dir, "well_filings")
+    raw = spread(read_table(spark, data_dir, "well_filings"))
     return clean_rows(raw, contract, tokens).select(
         *FILE_COLUMNS, "received_at", *contract.names
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy scan at least one partition per core.
+
+    A large input already splits into many more partitions than cores and
+    is left alone; only a small input read as a few splits is spread
+    round-robin, so the cleaning expressions use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered report row, repeats kept, with its values cleaned."""
     contract = load_contract(spark, data_dir)
@@ -156,7 +169,8 @@ def _whole_map(report: DataFrame, contract: Contract) -> dict[str, bool]:
 
 def _run_gate(spark: SparkSession, data_dir: str, strict: bool, write: bool, job: str) -> DataFrame:
     contract = load_contract(spark, data_dir)
-    clean = cleaned_filings(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    clean = cleaned_filings(spark, data_dir).checkpoint(eager=True)
     report = overwrite_table(file_gate(clean, contract, strict=strict), work_path(spark, data_dir, job, "report"))
     totals = report.agg(F.sum("rows"), F.sum(F.col("accepted").cast("int"))).first()
     log.info("%s: %s rows in %s accepted files", job, totals[0], totals[1])

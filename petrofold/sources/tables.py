@@ -44,3 +44,21 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a relation as a temporary view (default) or as a fully rebuilt table.
+
+    A view is recomputed by every reader; a table is written once to
+    ``path`` and read back, so downstream jobs reuse it.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path")
+        out = overwrite_table(df, path)
+        out.createOrReplaceTempView(name)
+        return out
+    raise ValueError(f"unknown kind {kind!r}")
