@@ -140,11 +140,24 @@ def accepted_rows(clean: DataFrame, report: DataFrame) -> DataFrame:
     return clean.join(files, "source_file", "left_semi")
 
 
+def file_acceptance(clean: DataFrame, contract: Contract) -> DataFrame:
+    """(source_file, accepted) from one pre-aggregated pass: no NULL key, no negative.
+
+    This is the gate alone, without the report's duplicate counts, so it
+    costs a single shuffle of one partial row per file and task.
+    """
+    flags = _flags(contract)
+    per_file = clean.groupBy("source_file").agg(
+        F.max(flags["_null_key"]).alias("_bad_key"), F.max(flags["_negative"]).alias("_bad_value")
+    )
+    return per_file.select("source_file", ((F.col("_bad_key") == 0) & (F.col("_bad_value") == 0)).alias("accepted"))
+
+
 def accepted_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of accepted files, numbers still double: the raw table's rows."""
     contract = load_contract(spark, data_dir)
     clean = cleaned_filings(spark, data_dir)
-    return accepted_rows(clean, file_gate(clean, contract))
+    return accepted_rows(clean, file_acceptance(clean, contract))
 
 
 def duplicate_key_rows(clean: DataFrame, key: list[str]) -> DataFrame:
