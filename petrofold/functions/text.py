@@ -45,6 +45,24 @@ def null_if_token(c: Column, tokens: Iterable[str]) -> Column:
     return F.when(~c.isin(tokens), c)
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_if_token_named(name: str, tokens: Iterable[str]) -> Column:
+    """``null_if_token`` for a column given by name, built as one SQL expression.
+
+    The token list becomes a single ``IN`` list (planned as a hash set),
+    instead of one literal object per token and column.
+    """
+    tokens = sorted(set(tokens))
+    if not tokens:
+        return F.col(name)
+    in_list = ", ".join(sql_string(t) for t in tokens)
+    return F.expr(f"CASE WHEN `{name}` IN ({in_list}) THEN NULL ELSE `{name}` END")
+
+
 def parse_decimal(c: Column) -> Column:
     """Parse report text as a number: strip, drop every comma, read a decimal.
 

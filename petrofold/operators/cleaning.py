@@ -12,13 +12,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrofold.functions.text import null_if_token, parse_decimal, strip_ws
+from petrofold.functions.text import null_if_token_named, parse_decimal, strip_ws
 
 
 def nullify_tokens(df: DataFrame, cols: Iterable[str], tokens: Iterable[str]) -> DataFrame:
     """A value exactly equal to a token becomes NULL (case-sensitive, before trimming)."""
     tokens = list(tokens)
-    return df.withColumns({c: null_if_token(F.col(c), tokens) for c in cols})
+    return df.withColumns({c: null_if_token_named(c, tokens) for c in cols})
 
 
 def strip_strings(df: DataFrame, cols: Iterable[str]) -> DataFrame:

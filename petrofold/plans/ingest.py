@@ -14,6 +14,7 @@ list is small.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,23 +53,33 @@ def cleaned_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned report rows with their file, line and arrival time."""
     contract = load_contract(spark, data_dir)
     tokens = load_null_tokens(spark, data_dir)
-    raw = spread(read_table(spark, data_dir, "well_filings"))
+    raw = spread(read_table(spark, data_dir, "well_filings"), key=os.path.abspath(data_dir))
     return clean_rows(raw, contract, tokens).select(
         *FILE_COLUMNS, "received_at", *contract.names
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+_SPLITS: dict[tuple, int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give a CPU-heavy scan at least one partition per core.
 
     A large input already splits into many more partitions than cores and
     is left alone; only a small input read as a few splits is spread
-    round-robin, so the cleaning expressions use every core.
+    round-robin, so the cleaning expressions use every core. The split
+    count is looked up once per session and input.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    sc = df.sparkSession.sparkContext
+    cache_key = (sc.applicationId, key) if key else None
+    if cache_key in _SPLITS:
+        splits = _SPLITS[cache_key]
+    else:
+        splits = df.rdd.getNumPartitions()
+        if cache_key:
+            _SPLITS[cache_key] = splits
+    cores = sc.defaultParallelism
+    return df.repartition(cores) if splits < cores else df
 
 
 def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:

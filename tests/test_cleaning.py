@@ -42,3 +42,9 @@ def test_narrowing(spark):
     assert flags == {"a": True, "b": False, "c": None}
     out = narrow_numeric(df, flags)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "bigint"]
+
+
+def test_tokens_with_quotes_and_backslashes(spark):
+    tokens = ["it's", "a\\b", "#N/A N/A", "-1.#IND"]
+    df = spark.createDataFrame([(t,) for t in tokens] + [("x",)], "s string")
+    assert [r.s for r in nullify_tokens(df, ["s"], tokens).collect()] == [None, None, None, None, "x"]
