@@ -159,3 +159,23 @@ def learned_next_year_oil(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(OIL).alias("actual_oil"),
         F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_oil"),
     )
+
+
+def decline_curve_forecast(spark: SparkSession, data_dir: str, horizon: int = 5, min_points: int = 3) -> DataFrame:
+    """Oil per well for the next ``horizon`` years from its fitted hyperbolic decline.
+
+    q(t) = qi / (1 + b * di * t) ** (1 / b), with t counted from the well's
+    first positive year; the years follow the well's last reported year.
+    The fit is ``fit_hyperbolic_decline``; the projection is a built-in
+    expression over an exploded year offset.
+    """
+    fits = fit_hyperbolic_decline(spark, data_dir, min_points)
+    wy = well_years(spark, data_dir)
+    spans = wy.where(F.col(OIL) > 0).groupBy(WELL).agg(F.min(YEAR).alias("_t0"))
+    last = wy.groupBy(WELL).agg(F.max(YEAR).alias("_last"))
+    base = fits.join(spans, WELL).join(last, WELL)
+    steps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
+    year = F.col("_last") + F.col("_k")
+    t = (year - F.col("_t0")).cast("double")
+    q = F.col("qi") / F.pow(F.lit(1.0) + F.col("b") * F.col("di") * t, F.lit(1.0) / F.col("b"))
+    return steps.select(WELL, year.cast("long").alias("forecast_year"), q.alias("forecast_oil"), "qi", "di", "b")
