@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from petrofold.functions.keys import clip
 from petrofold.operators.lookup import lookup_label
 from petrofold.operators.profiling import histogram, previous_value
+from petrofold.operators.quantiles import exact_quantiles
 from petrofold.plans.marts import (
     STATUS_DEFAULT,
     code_tables,
@@ -241,12 +242,14 @@ def type_curve_by_formation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when((F.col("oil_produced_bbl") > 0) & F.col(YEAR).isNotNull(), F.col(YEAR))).over(per_well).alias("first_oil"),
     )
     aged = rows.where(F.col(YEAR).isNotNull() & F.col("first_oil").isNotNull()).withColumn("age", F.col(YEAR) - F.col("first_oil"))
-    aged = aged.where(F.col("age") >= 0)
-    return aged.groupBy("producing_formation", "age").agg(
-        F.count(F.lit(1)).alias("wells"),
-        F.avg("oil_produced_bbl").alias("mean_oil"),
-        F.percentile("oil_produced_bbl", 0.5).cast("double").alias("median_oil"),
+    aged = aged.where(F.col("age") >= 0).select("producing_formation", "age", "oil_produced_bbl")
+    keys = ["producing_formation", "age"]
+    stats = aged.groupBy(*keys).agg(F.count(F.lit(1)).alias("wells"), F.avg("oil_produced_bbl").alias("mean_oil"))
+    medians = exact_quantiles(aged, keys, "oil_produced_bbl", [0.5]).select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], F.col("oil_produced_bbl").alias("median_oil")
     )
+    cond = [F.col(k).eqNullSafe(F.col(f"_m_{k}")) for k in keys]
+    return stats.join(medians, cond, "left").select(*keys, "wells", "mean_oil", "median_oil")
 
 
 def new_wells_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
