@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from petrofold.functions.keys import decade_label, decade_start, null_as_zero, surrogate_key
 from petrofold.functions.text import round_half_away
-from petrofold.operators.dedup import asc, desc, non_null_first, pick_representative
+from petrofold.operators.dedup import asc, best_of, desc, non_null_first, pick_representative
 from petrofold.operators.lookup import lookup_label
 from petrofold.plans.ingest import accepted_filings
 from petrofold.session import work_path
@@ -164,6 +164,40 @@ def dedup_rows(stage: DataFrame) -> DataFrame:
     return out.select(*WELL_YEAR_COLUMNS)
 
 
+def well_year_partials(stage: DataFrame) -> DataFrame:
+    """Mergeable partial aggregates of staged rows, one row per (well, year).
+
+    Sums, the greatest months, the row count and the best row's ordering
+    struct combine associatively, so partials computed from separate
+    batches merge into exactly the well-years of all their rows.
+    """
+    order = representative_order() + [asc(a) for a in ATTRS]
+    return stage.groupBy(*KEY).agg(
+        F.max(F.coalesce(F.col("months_in_production"), F.lit(0))).alias("_months"),
+        *[F.sum(null_as_zero(F.col(m))).alias(f"_{m}") for m in MEASURES],
+        F.count(F.lit(1)).alias("_rows"),
+        best_of(order, ATTRS).alias("_best"),
+    )
+
+
+def merge_well_year_partials(partials: DataFrame) -> DataFrame:
+    """Well-years from any number of partial aggregates of the same keys."""
+    merged = partials.groupBy(*KEY).agg(
+        F.max("_months").alias("_months"),
+        *[F.sum(f"_{m}").alias(m) for m in MEASURES],
+        F.sum("_rows").alias("records_aggregated"),
+        F.min("_best").alias("_best"),
+    )
+    null_key = F.col("api_well_number").isNull() | F.col("reporting_year").isNull()
+    return merged.select(
+        *KEY,
+        F.least(F.lit(12), F.col("_months")).cast("long").alias("months_in_production"),
+        *MEASURES,
+        *[F.when(~null_key, F.col(f"_best.{a}")).alias(a) for a in ATTRS],
+        F.col("records_aggregated").cast("long").alias("records_aggregated"),
+    ).select(*WELL_YEAR_COLUMNS)
+
+
 def dim_well_rows(well_years: DataFrame, status_codes: DataFrame, type_codes: DataFrame) -> DataFrame:
     """One row per well: lifetime totals and attributes of its best well-year.
 
