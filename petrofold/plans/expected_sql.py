@@ -2,7 +2,7 @@
 
 Each ``*.sql`` file beside this module computes one relation from the
 input tables (or from relations of the other files, referred to by name).
-``reference_queries`` turns them into self-contained statements by adding
+``expected_queries`` turns them into self-contained statements by adding
 the relations a statement needs as common table expressions.
 """
 
@@ -31,7 +31,7 @@ def _deps(name: str, files: dict[str, str], seen: list[str]) -> None:
         seen.append(name)
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     """Query name -> one DuckDB statement over the input tables as views."""
     files = _sql_files()
     out = {}
