@@ -66,15 +66,17 @@ def test_exact_quantiles_by_group_match_pandas(spark):
     v[g == 3] = rng.normal(0, 1, (g == 3).sum()).round(3)
     pdf = pd.DataFrame({"g": g.astype(int), "v": v})
     df = spark.createDataFrame(pdf).repartition(5)
-    got = exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0]).toPandas()
-    for (grp, q), row in got.set_index(["g", "q"]).iterrows():
-        assert np.isclose(row["v"], pdf[pdf.g == grp].v.quantile(q)), (grp, q)
-    assert len(got) == 4 * 5
+    for limit in (10, 10**6):
+        got = exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], in_task_limit=limit).toPandas()
+        for (grp, q), row in got.set_index(["g", "q"]).iterrows():
+            assert np.isclose(row["v"], pdf[pdf.g == grp].v.quantile(q)), (grp, q, limit)
+        assert len(got) == 4 * 5
 
 
 def test_exact_quantiles_with_null_group(spark):
     from petrofold.operators.quantiles import exact_quantiles
 
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
-    got = {r.g: r.v for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
-    assert got == {None: 2.0, "a": 2.0}
+    for limit in (1, 10**6):
+        got = {r.g: r.v for r in exact_quantiles(df, ["g"], "v", [0.5], in_task_limit=limit).collect()}
+        assert got == {None: 2.0, "a": 2.0}
