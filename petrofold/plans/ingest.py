@@ -30,7 +30,7 @@ from petrofold.operators.cleaning import (
 from petrofold.plans.contract import Contract, load_contract, load_null_tokens
 from petrofold.session import ensure_checkpoint_dir, work_path
 from petrofold.sources.export import export_csv
-from petrofold.sources.tables import overwrite_table, read_table
+from petrofold.sources.tables import overwrite_table, read_csv_text, read_table
 
 log = logging.getLogger(__name__)
 
@@ -325,3 +325,39 @@ def check_allowed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     return out
+
+
+def ingest_csv(
+    spark: SparkSession,
+    path: str,
+    contract: Contract,
+    tokens: list[str],
+    table_path: str,
+    delimiter: str = ",",
+    enforce_unique: bool = False,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Load report CSV files under ``path`` as one load: rename, clean, validate, replace.
+
+    Headers map to contract columns through their (stripped) source header;
+    undeclared columns pass through as text. The whole load is gated: a
+    NULL required value or a negative number raises, as does a repeated key
+    with ``enforce_unique``; otherwise rows sharing a key are logged. A dry
+    run or a failed gate leaves ``table_path`` untouched. Returns the
+    cleaned, typed rows that were (or would be) written.
+    """
+    from petrofold.operators.cleaning import rename_columns
+    from petrofold.operators.quality import validate_rows
+
+    raw = read_csv_text(spark, path, delimiter)
+    mapping = {c: contract.header_map.get(c.strip(), c) for c in raw.columns}
+    renamed = rename_columns(raw, mapping)
+    clean = clean_rows(renamed, contract, tokens)
+    dup_rows = validate_rows(clean, contract.required, contract.non_negative, [k for k in contract.key if k in clean.columns], enforce_unique)
+    log.warning("csv load: %s rows share a key with another row", dup_rows)
+    numeric = [c for c in contract.numeric if c in clean.columns]
+    flags = clean.agg(*[v.alias(k) for k, v in whole_number_flags(numeric).items()]).first().asDict() if numeric else {}
+    typed = narrow_numeric(clean, flags)
+    if dry_run:
+        return typed
+    return overwrite_table(typed, table_path)

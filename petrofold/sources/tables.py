@@ -62,3 +62,32 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         out.createOrReplaceTempView(name)
         return out
     raise ValueError(f"unknown kind {kind!r}")
+
+
+def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """Read headered delimited files with every column as text.
+
+    Nothing is inferred, so identifiers keep their leading zeros. Quoted
+    fields may hold delimiters, doubled quotes and line breaks; a short
+    row is padded with NULLs. Values are not trimmed and no text is
+    treated as NULL here: null tokens are the cleaning step's business.
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("sep", delimiter)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("inferSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load a small headered code-table CSV with an explicit schema (no null tokens)."""
+    return spark.read.schema(schema).option("header", "true").option("nullValue", "\u0000").csv(path)
