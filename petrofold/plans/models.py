@@ -151,6 +151,8 @@ def learned_next_year_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
     train = vec.where(~F.col("held_out"))
     test = vec.where(F.col("held_out"))
+    if train.limit(1).count() == 0:
+        return spark.createDataFrame([], f"{WELL} string, {YEAR} bigint, actual_oil double, predicted_oil double")
     model = LinearRegression(featuresCol="features", labelCol="_y", regParam=0.01, elasticNetParam=0.0).fit(train)
     pred = model.transform(test)
     return pred.select(
