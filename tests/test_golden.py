@@ -1,7 +1,6 @@
 """Golden fixture: eleven invented report rows through staging, well-years and dimensions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from petrofold.plans import analysis, checks, marts
 from tests.fixtures import golden_rows, write_tables
