@@ -18,9 +18,9 @@ from petrofold.operators.quantiles import exact_quantiles
 from petrofold.plans.marts import (
     STATUS_DEFAULT,
     code_tables,
-    dedup_well_years,
-    dim_well,
-    fct_annual_production,
+    current_dim_well,
+    current_well_years,
+    fact_rows,
 )
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv
@@ -31,7 +31,7 @@ YEAR = "reporting_year"
 
 def well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-years with both the well and the year present."""
-    return dedup_well_years(spark, data_dir).where(F.col(WELL).isNotNull() & F.col(YEAR).isNotNull())
+    return current_well_years(spark, data_dir).where(F.col(WELL).isNotNull() & F.col(YEAR).isNotNull())
 
 
 # ---------------------------------------------------------------- totals and series
@@ -39,7 +39,7 @@ def well_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oil, gas and water per reporting year; a year never has a NULL total."""
-    dd = dedup_well_years(spark, data_dir).where(F.col(YEAR).isNotNull())
+    dd = current_well_years(spark, data_dir).where(F.col(YEAR).isNotNull())
     return (
         dd.groupBy(YEAR)
         .agg(*[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in ["oil_produced_bbl", "gas_produced_mcf", "water_produced_bbl"]])
@@ -77,7 +77,7 @@ def top_wells(dd: DataFrame, n: int = 20) -> DataFrame:
 
 def top_wells_by_lifetime_oil(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` wells with the most oil over all years, exported as ``top20_wells_oil``."""
-    top = top_wells(dedup_well_years(spark, data_dir), n)
+    top = top_wells(current_well_years(spark, data_dir), n)
     export_csv(top, work_path(spark, data_dir, "eda", "top20_wells_oil"))
     return top
 
@@ -91,12 +91,12 @@ def oil_change(dd: DataFrame) -> DataFrame:
 
 def oil_change_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year oil change per well against its previous reported year."""
-    return oil_change(dedup_well_years(spark, data_dir))
+    return oil_change(current_well_years(spark, data_dir))
 
 
 def oil_change_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """50-bin histogram of the year-over-year oil change, clipped to [-1, 1]."""
-    ch = oil_change(dedup_well_years(spark, data_dir)).where(F.col("decline_pct").isNotNull())
+    ch = oil_change(current_well_years(spark, data_dir)).where(F.col("decline_pct").isNotNull())
     clipped = ch.select(clip(F.col("decline_pct"), -1.0, 1.0).alias("decline_pct"))
     return histogram(clipped, ["decline_pct"], bins).drop("column_name")
 
@@ -104,7 +104,7 @@ def oil_change_histogram(spark: SparkSession, data_dir: str, bins: int = 50) ->
 def value_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of months and the three volumes over the well-years."""
     cols = ["months_in_production", "gas_produced_mcf", "water_produced_bbl", "oil_produced_bbl"]
-    return histogram(dedup_well_years(spark, data_dir), cols, bins)
+    return histogram(current_well_years(spark, data_dir), cols, bins)
 
 
 def cumulative_production_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +125,13 @@ def cumulative_production_by_well(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_wells_by_oil_in_year(spark: SparkSession, data_dir: str, year: int | None = None, n: int = 10) -> DataFrame:
     """Top ``n`` wells by oil in ``year`` (default: the latest fact year) with well attributes."""
-    fact = fct_annual_production(spark, data_dir)
+    fact = fact_rows(current_well_years(spark, data_dir))
     if year is None:
         year = fact.agg(F.max("year_sk")).first()[0]
     rank = F.row_number().over(Window.orderBy(F.desc("oil_produced_bbl"), F.asc(WELL)))
     top = fact.where(F.col("year_sk") == F.lit(year)).orderBy(F.desc("oil_produced_bbl"), F.asc(WELL)).limit(n)
     top = top.select("well_sk", WELL, YEAR, "oil_produced_bbl").withColumn("rank", rank.cast("int"))
-    wells = dim_well(spark, data_dir).select("well_sk", "well_name", "company_name", "county", "well_status_desc", "well_type_desc")
+    wells = current_dim_well(spark, data_dir).select("well_sk", "well_name", "company_name", "county", "well_status_desc", "well_type_desc")
     return top.join(wells, "well_sk", "left").select(
         "rank", WELL, YEAR, "oil_produced_bbl", "well_name", "company_name", "county", "well_status_desc", "well_type_desc"
     ).orderBy("rank")
@@ -151,14 +151,14 @@ def wells_by_status_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_productive_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with no oil and no gas, or with zero months (water ignored)."""
-    fact = fct_annual_production(spark, data_dir)
+    fact = fact_rows(current_well_years(spark, data_dir))
     cond = ((F.col("oil_produced_bbl") == 0) & (F.col("gas_produced_mcf") == 0)) | (F.col("months_in_production") == 0)
     return fact.where(cond).select("well_sk", WELL, YEAR, "oil_produced_bbl", "gas_produced_mcf", "months_in_production")
 
 
 def county_production_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production and producing wells per county and year from the fact table."""
-    fact = fct_annual_production(spark, data_dir)
+    fact = fact_rows(current_well_years(spark, data_dir))
     return fact.groupBy("county", YEAR).agg(
         F.count(F.lit(1)).alias("wells"),
         F.sum("oil_produced_bbl").alias("oil"),
@@ -197,7 +197,7 @@ def operator_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_top_wells(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` highest lifetime-oil wells of every county (NULL county its own group)."""
-    wells = dim_well(spark, data_dir)
+    wells = current_dim_well(spark, data_dir)
     rank = F.row_number().over(Window.partitionBy("county").orderBy(F.desc("lifetime_oil_bbl"), F.asc(WELL)))
     return wells.select("county", WELL, "lifetime_oil_bbl", rank.alias("rank")).where(F.col("rank") <= n).select(
         "county", F.col("rank").cast("int").alias("rank"), WELL, "lifetime_oil_bbl"
@@ -228,7 +228,7 @@ def type_curve_by_formation(spark: SparkSession, data_dir: str) -> DataFrame:
     well-year (most months, then most volume, then latest year, NULL year
     first); it is picked with a per-well window over the well-years.
     """
-    dd = dedup_well_years(spark, data_dir).where(F.col(WELL).isNotNull())
+    dd = current_well_years(spark, data_dir).where(F.col(WELL).isNotNull())
     volume = F.col("oil_produced_bbl") + F.col("gas_produced_mcf") + F.col("water_produced_bbl")
     best = Window.partitionBy(WELL).orderBy(
         F.desc("months_in_production"), F.desc(volume), F.col(YEAR).desc_nulls_first()
@@ -254,7 +254,7 @@ def type_curve_by_formation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_wells_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wells first and last reported in each year."""
-    wells = dim_well(spark, data_dir)
+    wells = current_dim_well(spark, data_dir)
     ev = wells.select(
         F.explode(
             F.array(

@@ -109,6 +109,12 @@ def _schema(cols: list[str]) -> T.StructType:
 
 STAGE_SCHEMA = _schema(STAGE_COLUMNS)
 WELL_YEAR_SCHEMA = _schema(WELL_YEAR_COLUMNS)
+DIM_WELL_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.LongType() if c in ("first_year", "last_year") else T.DoubleType() if c.startswith("lifetime_") else T.StringType())
+        for c in DIM_WELL_COLUMNS
+    ]
+)
 STATUS_DEFAULT = "Unknown / Not Applicable"
 TYPE_DEFAULT = "Unknown / Other"
 
@@ -267,6 +273,22 @@ def dedup_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_rows(stage_filings(spark, data_dir))
 
 
+def current_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-years: the published table when it is current, else computed."""
+    from petrofold.plans.published import published
+
+    table = published(spark, data_dir, "dedup_well_years", WELL_YEAR_SCHEMA)
+    return table if table is not None else dedup_well_years(spark, data_dir)
+
+
+def current_dim_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well dimension: the published table when it is current, else computed."""
+    from petrofold.plans.published import published
+
+    table = published(spark, data_dir, "dim_well", DIM_WELL_SCHEMA)
+    return table if table is not None else dim_well(spark, data_dir)
+
+
 def code_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_code_table(spark, data_dir, "status_codes"), read_code_table(spark, data_dir, "type_codes")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrofold.operators import profiling
 from petrofold.plans.contract import load_contract, load_null_tokens
-from petrofold.plans.marts import WELL_YEAR_COLUMNS, dedup_well_years
+from petrofold.plans.marts import WELL_YEAR_COLUMNS, current_well_years
 from petrofold.sources.tables import read_table
 
 NUMERIC = ["reporting_year", "months_in_production", "oil_produced_bbl", "gas_produced_mcf", "water_produced_bbl", "records_aggregated"]
@@ -38,14 +38,14 @@ def null_counts_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of NULLs per well-year column, highest first."""
-    return profiling.missingness(dedup_well_years(spark, data_dir), WELL_YEAR_COLUMNS)
+    return profiling.missingness(current_well_years(spark, data_dir), WELL_YEAR_COLUMNS)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of each numeric well-year column."""
-    return profiling.describe_numeric(dedup_well_years(spark, data_dir), NUMERIC)
+    return profiling.describe_numeric(current_well_years(spark, data_dir), NUMERIC)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled count, distinct count and most frequent value of each text well-year column."""
-    return profiling.describe_categorical(dedup_well_years(spark, data_dir), TEXT)
+    return profiling.describe_categorical(current_well_years(spark, data_dir), TEXT)

@@ -43,6 +43,9 @@ def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     def path(name: str) -> str:
         return work_path(spark, data_dir, "marts", name)
 
+    from petrofold.plans.published import mark_building, mark_published
+
+    mark_building(spark, data_dir)
     status, types = code_tables(spark, data_dir)
     out: dict[str, DataFrame] = {}
     out["stage_filings"] = overwrite_table(conform_staging(accepted_filings(spark, data_dir)), path("stage_filings"))
@@ -53,6 +56,7 @@ def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     out["build_dim_well"] = overwrite_table(dim_well_rows(wy, out["status_codes"], out["type_codes"]), path("dim_well"))
     out["build_dim_year"] = overwrite_table(dim_year_rows(wy, as_of), path("dim_year"))
     out["build_fct_annual_production"] = overwrite_table(fact_rows(wy), path("fct_annual_production"))
+    mark_published(spark, data_dir)
     return out
 
 
