@@ -7,6 +7,7 @@ from petrofold.operators.cleaning import narrow_numeric, nullify_tokens, whole_n
 
 
 def test_parse_decimal(spark):
+    # Made-up report values, including deliberately malformed numbers.
     cases = {
         "1,234": 1234.0, "1.234e+03": 1234.0, "12.0": 12.0, "-37": -37.0, "+5": 5.0, ".5": 0.5, "5.": 5.0,
         " 7 ": 7.0, " 8\t": 8.0, "1e3": 1000.0,

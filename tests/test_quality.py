@@ -10,6 +10,7 @@ from petrofold.operators.preview import sorted_preview
 
 @pytest.fixture(scope="module")
 def df(spark):
+    # Made-up rows with one violation of each kind.
     rows = [(1, "a", 5.0, 2020), (2, "a", -1.0, 2031), (3, None, None, None), (3, "b", 13.0, 2019)]
     return spark.createDataFrame(rows, "k long, code string, x double, y long")
 
