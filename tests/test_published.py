@@ -26,3 +26,19 @@ def test_reuse_follows_the_inputs(spark, sf001):
     assert not is_current(spark, data_dir)
     after = {r.reporting_year: r.oil_produced_bbl for r in analysis.totals_by_year(spark, data_dir).collect()}
     assert after == {2009: 150.0, 2010: 95.0}
+
+
+def test_check_suite_same_on_published_marts(spark, sf001):
+    import datetime as dt
+
+    from petrofold.plans import checks
+
+    data_dir = write_tables(sf001, golden_rows())
+    as_of = dt.date(2026, 6, 1)
+    computed = sorted(map(tuple, checks.run_check_suite(spark, data_dir, as_of).collect()))
+    publish.refresh_marts(spark, data_dir, as_of, fail_on_error=False)
+    assert is_current(spark, data_dir)
+    reused = sorted(map(tuple, checks.run_check_suite(spark, data_dir, as_of).collect()))
+    assert computed == reused
+    totals = {r.measure: r.balanced for r in checks.reconcile_layer_totals(spark, data_dir).collect()}
+    assert totals == {"oil": True, "gas": True, "water": True}
