@@ -6,6 +6,12 @@ reused only while the inputs it was built from are unchanged: the refresh
 records a signature of the inputs (size, file count and modification time
 of each input table, and a hash of this package's code) after every write has
 succeeded, and marks the marts as being rebuilt before it starts.
+
+The check costs one metadata listing of each input folder per job (the
+same listing a scan of the raw table would do), which is small next to
+re-reading and re-cleaning the raw rows. On stores without folder
+modification times, a same-size, same-count replacement of an input in
+place would go unnoticed; write new inputs to new folders there.
 """
 
 from __future__ import annotations
