@@ -129,7 +129,8 @@ def mix(placed: DataFrame, block_words: int, shard_slots: int, seed: int) -> Dat
         .withColumn("length", F.least((F.col("block") + 1) * block, end) - at - F.col("start"))
         .select("source_no", "block", "doc_no", "start", "length")
     )
-    return slots.join(pieces, ["source_no", "block"]).drop("block")
+    # Spark takes the exploded slots for a small table; they grow with the mix.
+    return slots.hint("merge").join(pieces, ["source_no", "block"]).drop("block")
 
 
 def taken_words(
