@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import exact_dedup, line_dedup, mixing, ngram_join, packing, sharding, token_counts, top_k, toxicity
+from petrofold.llm import exact_dedup, katz, line_dedup, mixing, ngram_join, packing, sharding, token_counts, top_k, toxicity
 from petrofold.session import shared_dir
 from petrofold.sources.tables import read_table
 
@@ -56,6 +56,15 @@ def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
 
 
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, by a model that never saw a fifth of them."""
+    held_out = _remainder() == 1
+    docs = read_table(spark, data_dir, "documents")
+    return katz.score_texts(docs, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of near equal size, with copies of a text in one shard."""
     found = sharding.shard_documents(read_table(spark, data_dir, "documents"), 8)

@@ -88,3 +88,14 @@ def top_k(rows, is_query, k=5):
         best = sorted((-sum(a * b for a, b in zip(ok[q], v)), i) for i, v in ok.items() if i != q and len(v) == len(ok[q]))
         out += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best[:k])]
     return out
+
+
+def single_token_scores(rows, learn):
+    """Returns {id: (n_tokens, n_known, train_tokens, base score)}."""
+    cut = lambda t: [*words((t or "").translate(ASCII_LOWER)), None]
+    seen = Counter(w for i, t in rows if learn(i) for w in cut(t))
+    total, kinds = sum(seen.values()), len(seen)
+    return {
+        i: (len(cut(t)), sum(seen[w] > 0 for w in cut(t)), total, sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in cut(t)))
+        for i, t in rows
+    }
