@@ -156,20 +156,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     id_type = docs.schema[id_col].dataType
     keyed = rows.select(F.col("id").cast("string").alias("id"), F.xxhash64("text").alias("row"), "text")
     started = keyed.mapInPandas(start, "id string, row long, n_tokens long, common long, base double, backed_off double")
-    # Copies of a text are looked up once.
-    once = keyed.groupBy("row").agg(F.min("text").alias("text"))
+    # Copies of a text share a key, so their sum is divided by their number.
+    copies = keyed.groupBy("row").agg(F.count("*").alias("copies"))
     times = F.col("times")
     added = (
-        once.mapInPandas(look_up, "row long, key long, word boolean, times int").join(model.hint("merge"), ["key", "word"])
+        keyed.select("row", "text").mapInPandas(look_up, "row long, key long, word boolean, times int").join(model.hint("merge"), ["key", "word"])
         .groupBy("row").agg(
             F.sum(F.when(F.col("word"), times * F.col("value"))).alias("words"),
             F.sum(F.when(F.col("word"), times)).alias("rare"),
             F.sum(F.when(~F.col("word"), times * F.col("value"))).alias("pairs"),
         )
     )
-    zero = lambda c: F.coalesce(c, F.lit(0))
+    zero = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0))
     base = F.col("base") + zero("words") - F.col("n_tokens") * F.lit(float(np.log10(whole)))
-    return started.join(added, "row", "left").select(
+    return started.join(copies, "row").join(added, "row", "left").select(
         F.col("id").cast(id_type).alias(id_col), "n_tokens", (F.col("common") + zero("rare")).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("backed_off") + zero("pairs")).alias("score"),
     )
