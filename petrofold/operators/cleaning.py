@@ -48,12 +48,12 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 
 
 def whole_number_flags(cols: Iterable[str]) -> dict[str, F.Column]:
-    """Aggregates telling, per column, whether every non-null value is whole.
+    """Aggregates telling, per column, whether every non-null value is whole and fits a bigint.
 
     The result is NULL when a column holds no value; callers treat that as
     whole, so an all-NULL column becomes an integer column.
     """
-    return {c: F.bool_and((F.col(c) % 1) == 0) for c in cols}
+    return {c: F.bool_and(((F.col(c) % 1) == 0) & (F.abs(F.col(c)) < 2.0**63)) for c in cols}
 
 
 def narrow_numeric(df: DataFrame, whole: Mapping[str, bool | None]) -> DataFrame:

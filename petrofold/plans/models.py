@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -63,12 +64,12 @@ def fit_hyperbolic_decline(spark: SparkSession, data_dir: str, min_points: int =
 TREND_SCHEMA = "ds date, y double, yhat double, yhat_lower double, yhat_upper double, is_forecast boolean"
 
 
-def _trend_forecaster(horizon: int, n_changepoints: int, ridge: float):
+def _trend_forecaster(last_year: int, horizon: int, n_changepoints: int, ridge: float):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(YEAR)
         years = pdf[YEAR].to_numpy(dtype=float)
         y = pdf[OIL].to_numpy(dtype=float)
-        future = np.arange(years[-1] + 1, years[-1] + 1 + horizon) if len(years) else np.array([])
+        future = np.arange(last_year + 1, last_year + 1 + horizon) if len(years) else np.array([])
         allx = np.concatenate([years, future])
         if len(years) == 0:
             return pd.DataFrame(columns=["ds", "y", "yhat", "yhat_lower", "yhat_upper", "is_forecast"])
@@ -90,12 +91,13 @@ def _trend_forecaster(horizon: int, n_changepoints: int, ridge: float):
         sigma = float(np.sqrt((resid**2).sum() / max(len(years) - X.shape[1], 1)))
         steps = np.concatenate([np.zeros(len(years)), np.arange(1, len(future) + 1)])
         width = 1.96 * sigma * np.sqrt(1.0 + steps)
+        fitted = np.maximum(fitted, 0.0)  # a well field never takes oil back
         return pd.DataFrame(
             {
-                "ds": [pd.Timestamp(int(v), 1, 1).date() for v in allx],
+                "ds": [dt.date(int(v), 1, 1) for v in allx],
                 "y": np.concatenate([y, np.full(len(future), np.nan)]),
                 "yhat": fitted,
-                "yhat_lower": fitted - width,
+                "yhat_lower": np.maximum(fitted - width, 0.0),
                 "yhat_upper": fitted + width,
                 "is_forecast": np.concatenate([np.zeros(len(years), bool), np.ones(len(future), bool)]),
             }
@@ -105,11 +107,17 @@ def _trend_forecaster(horizon: int, n_changepoints: int, ridge: float):
 
 
 def forecast_trend_model_yearly(
-    spark: SparkSession, data_dir: str, horizon: int = 5, n_changepoints: int = 5, ridge: float = 1.0
+    spark: SparkSession, data_dir: str, horizon: int = 5, n_changepoints: int = 5, ridge: float = 1.0, as_of: dt.date | None = None
 ) -> DataFrame:
-    """Piecewise-linear trend with changepoints over the annual oil series, with 95% intervals."""
-    series = totals_by_year(spark, data_dir).select(YEAR, OIL).where(F.col(YEAR).between(1, 9999))
-    fit = _trend_forecaster(horizon, n_changepoints, ridge)
+    """Piecewise-linear trend with changepoints over the annual oil series, with 95% intervals.
+
+    The trend is fitted to the years up to that of ``as_of`` (default today) and
+    forecasts the years after it. Reports dated later are mistakes and would
+    move the forecast with them; a year below 1 is no date.
+    """
+    last_year = (as_of or dt.date.today()).year
+    series = totals_by_year(spark, data_dir).select(YEAR, OIL).where(F.col(YEAR).between(1, last_year))
+    fit = _trend_forecaster(last_year, horizon, n_changepoints, ridge)
     return series.groupBy(F.lit(0).alias("_series")).applyInPandas(fit, TREND_SCHEMA).withColumn("y", F.nanvl("y", F.lit(None)))
 
 

@@ -72,6 +72,8 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     results = overwrite_table(results, work_path(spark, data_dir, "marts", "check_results"))
     failed = results.where(F.col("status") != "pass").collect()
     for r in failed:
+        if not copies:
+            raise
         log.warning("check %s %s.%s %s: %s failures (%s)", r.check_id, r.relation, r.column_name, r.check_type, r.failures, r.status)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in rel.items()]
     counts = parts[0]
@@ -88,12 +90,12 @@ def write_fct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact partitioned by reporting year; count the rows read back per year.
 
     A filter on ``reporting_year`` over the folder prunes to that year's
-    subfolder. A rerun replaces the whole folder.
+    subfolder. A large year is written by several tasks. A rerun replaces the whole folder.
     """
     from petrofold.plans.marts import fct_annual_production
 
     path = work_path(spark, data_dir, "marts", "fct_by_year")
-    fact = fct_annual_production(spark, data_dir).repartition("reporting_year")
+    fact = fct_annual_production(spark, data_dir).hint("rebalance", "reporting_year")
     back = overwrite_table(fact, path, partition_by=["reporting_year"])
     return back.groupBy(F.col("reporting_year").cast("long").alias("reporting_year")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -129,21 +131,35 @@ def export_eda_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "export string, rows bigint")
 
 
+def _complete_snapshots(spark: SparkSession, path: str) -> list[str]:
+    """The snapshot's completely written copies, newest first."""
+    found = []
+    for copy in ("a", "b"):
+        done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{copy}/_SUCCESS")
+        fs = done.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(done):
+            found.append((fs.getFileStatus(done).getModificationTime(), f"{path}/{copy}"))
+    return [copy for _, copy in sorted(found, reverse=True)]
+
+
 def read_with_snapshot(spark: SparkSession, table_path: str, snapshot_path: str, schema: T.StructType) -> DataFrame:
     """Read a published relation and refresh its CSV snapshot; on failure read the snapshot.
 
+    Two copies take turns: the older one is replaced while the newer one stays
+    as it is, so a read that fails half-way never costs the last good snapshot.
     The snapshot is read back with the relation's schema, so text keeps its
     leading zeros and years stay integers.
     """
+    copies = _complete_snapshots(spark, snapshot_path)
     try:
         df = spark.read.schema(schema).parquet(table_path)
         df.limit(1).collect()
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-        export_csv(df, snapshot_path)
+        export_csv(df, f"{snapshot_path}/{'b' if copies[:1] == [f'{snapshot_path}/a'] else 'a'}")
         return df
     except Exception as exc:  # any read failure falls back to the snapshot
         log.warning("reading %s failed (%s); using the snapshot", table_path, exc)
-        return read_csv_export(spark, snapshot_path, schema)
+        return read_csv_export(spark, copies[0], schema)
 
 
 def read_marts_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

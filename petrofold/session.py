@@ -43,7 +43,9 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Relations built from different inputs never overwrite each other; a rerun
     over the same input replaces what the previous run wrote.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # Only a local path depends on the working folder; an address of another store is complete.
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return "/".join([shared_dir(spark), "petrofold", tag, *parts])
 
 
