@@ -22,38 +22,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrofold.operators.lookup import broadcast_if_small
+from petrofold.session import ensure_checkpoint_dir
 
 
-# Distinct values per group up to which one task may buffer them (Spark's
-# exact ``percentile`` keeps a value -> count map per group).
-IN_TASK_DISTINCT_LIMIT = 1_000_000
-
-
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], in_task_limit: int = IN_TASK_DISTINCT_LIMIT
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """(keys..., q, value): the q-quantile of ``value`` per group, NULLs ignored.
 
     Matches linear interpolation between the order statistics at positions
-    floor and ceil of q * (n - 1), counted from 0 (pandas' default). A
-    HyperLogLog pass bounds the distinct values per group first: below
-    ``in_task_limit`` (with margin for the estimate's error) the built-in
-    exact percentile is used, otherwise the range-partitioned method.
+    floor and ceil of q * (n - 1), counted from 0 (pandas' default).
     """
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, 0.02).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if est * 1.2 < in_task_limit:
-        grouped = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.percentile(value, [float(q) for q in qs]).alias("_p"))
-        zipped = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("v"))
-        return grouped.select(*keys, F.explode(zipped).alias("_z")).select(*keys, F.col("_z.q").alias("q"), F.col("_z.v").cast("double").alias(value))
-    return _ranked_quantiles(df, keys, value, qs)
-
-
-def _ranked_quantiles(df: DataFrame, keys: list[str], value: str, qs: Sequence[float]) -> DataFrame:
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counted.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # The partition numbers are read twice below and must agree, so they are stored.
+    ensure_checkpoint_dir(spark)
+    ranged = counted.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_cum", F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
     )

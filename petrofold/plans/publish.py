@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from petrofold.plans.marts import (
     fact_rows,
 )
 from petrofold.plans.ingest import accepted_filings
+from petrofold.plans.published import is_current, mark_building, mark_published
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv, read_csv_export
 from petrofold.sources.tables import overwrite_table
@@ -32,7 +32,6 @@ from petrofold.sources.tables import overwrite_table
 log = logging.getLogger(__name__)
 
 
-
 def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """Build and publish every relation in dependency order; return scans of them.
 
@@ -43,8 +42,6 @@ def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     def path(name: str) -> str:
         return work_path(spark, data_dir, "marts", name)
 
-    from petrofold.plans.published import mark_building, mark_published
-
     mark_building(spark, data_dir)
     status, types = code_tables(spark, data_dir)
     out: dict[str, DataFrame] = {}
@@ -72,8 +69,6 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     results = overwrite_table(results, work_path(spark, data_dir, "marts", "check_results"))
     failed = results.where(F.col("status") != "pass").collect()
     for r in failed:
-        if not copies:
-            raise
         log.warning("check %s %s.%s %s: %s failures (%s)", r.check_id, r.relation, r.column_name, r.check_type, r.failures, r.status)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in rel.items()]
     counts = parts[0]
@@ -158,16 +153,19 @@ def read_with_snapshot(spark: SparkSession, table_path: str, snapshot_path: str,
         export_csv(df, f"{snapshot_path}/{'b' if copies[:1] == [f'{snapshot_path}/a'] else 'a'}")
         return df
     except Exception as exc:  # any read failure falls back to the snapshot
+        if not copies:
+            raise
         log.warning("reading %s failed (%s); using the snapshot", table_path, exc)
         return read_csv_export(spark, copies[0], schema)
 
 
 def read_marts_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published well-years, with a CSV snapshot kept as a fallback."""
+    """The published well-years, with a CSV snapshot kept as a fallback.
+
+    Marts built from other inputs than today's are rebuilt first.
+    """
     table = work_path(spark, data_dir, "marts", "dedup_well_years")
     snapshot = work_path(spark, data_dir, "eda", "dedup_well_years_snapshot")
-    try:
-        spark.read.parquet(table).schema
-    except AnalysisException:
+    if not is_current(spark, data_dir):
         overwrite_table(dedup_rows(conform_staging(accepted_filings(spark, data_dir))), table)
     return read_with_snapshot(spark, table, snapshot, WELL_YEAR_SCHEMA)

@@ -3,15 +3,12 @@
 ``refresh_marts`` writes the relations once; analysis jobs then read them
 instead of re-cleaning and re-aggregating every raw row. A relation is
 reused only while the inputs it was built from are unchanged: the refresh
-records a signature of the inputs (size, file count and modification time
-of each input table, and a hash of this package's code) after every write has
+records a signature of the inputs (path, length and modification time of
+every file, and a hash of this package's code) after every write has
 succeeded, and marks the marts as being rebuilt before it starts.
 
-The check costs one metadata listing of each input folder per job (the
-same listing a scan of the raw table would do), which is small next to
-re-reading and re-cleaning the raw rows. On stores without folder
-modification times, a same-size, same-count replacement of an input in
-place would go unnoticed; write new inputs to new folders there.
+The check lists the input files with a Spark job that reads no file's
+content, which is small next to re-reading and re-cleaning the raw rows.
 """
 
 from __future__ import annotations
@@ -23,9 +20,11 @@ import pathlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import petrofold
 from petrofold.session import work_path
+from petrofold.sources.tables import path_kind
 
 INPUTS = ["well_filings", "ingest_contract", "null_tokens", "status_codes", "type_codes"]
 
@@ -43,19 +42,19 @@ def code_signature() -> str:
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> str:
-    """Size, file count and modification time of every input table, and the code, as text."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = {"code": code_signature()}
-    for name in INPUTS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts[name] = None
-            continue
-        summary = fs.getContentSummary(path)
-        parts[name] = [summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()]
-    return json.dumps(parts, sort_keys=True)
+    """A digest over path, length and modification time of every input file, and the code.
+
+    Two independent sums of hashes stand for the list of files, so its order
+    does not matter and nothing but the totals reaches the driver process.
+    """
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in INPUTS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([t for t in tables if path_kind(spark, t)])
+    stamp = [F.col("path"), F.col("length"), F.unix_micros("modificationTime")]
+    total = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        *[F.sum(F.xxhash64(F.lit(salt), *stamp).cast("decimal(38,0)")).cast("string").alias(f"hashes_{salt}") for salt in (1, 2)],
+    ).first()
+    return json.dumps({"code": code_signature(), **total.asDict()}, sort_keys=True)
 
 
 def _stamp_path(spark: SparkSession, data_dir: str) -> str:

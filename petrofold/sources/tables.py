@@ -12,6 +12,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'folder', 'file' or, where nothing exists, None."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(place):
+        return None
+    return "folder" if fs.getFileStatus(place).isDirectory() else "file"
+
+
 CODE_TABLE_SCHEMAS = {
     "status_codes": T.StructType(
         [T.StructField("status_code", T.StringType()), T.StructField("status_desc", T.StringType())]
