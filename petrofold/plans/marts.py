@@ -10,6 +10,7 @@ shared folder and return a scan of it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,11 +123,12 @@ TYPE_DEFAULT = "Unknown / Other"
 # ---------------------------------------------------------------- operators
 
 
-def conform_staging(raw: DataFrame) -> DataFrame:
+def conform_staging(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fixed 16-column staging schema: trimmed text, upper-case codes, typed numbers.
 
     Months and year are rounded half away from zero to bigint; the measures
-    become double. '' stays ''; NULL stays NULL.
+    become double. '' stays ''; NULL stays NULL. Columns named in ``keep``
+    follow unchanged.
     """
     def t(c: str):
         return F.trim(F.col(c))
@@ -141,6 +143,7 @@ def conform_staging(raw: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in ["gas_produced_mcf", "water_produced_bbl", "oil_produced_bbl"]],
         round_half_away(F.col("reporting_year").cast("double")).alias("reporting_year"),
         t("new_georeferenced_column").alias("new_georeferenced_column"),
+        *keep,
     )
 
 
@@ -170,15 +173,15 @@ def dedup_rows(stage: DataFrame) -> DataFrame:
     return out.select(*WELL_YEAR_COLUMNS)
 
 
-def well_year_partials(stage: DataFrame) -> DataFrame:
-    """Mergeable partial aggregates of staged rows, one row per (well, year).
+def well_year_partials(stage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable partial aggregates of staged rows, one row per (well, year) and ``by``.
 
     Sums, the greatest months, the row count and the best row's ordering
     struct combine associatively, so partials computed from separate
     batches merge into exactly the well-years of all their rows.
     """
     order = representative_order() + [asc(a) for a in ATTRS]
-    return stage.groupBy(*KEY).agg(
+    return stage.groupBy(*KEY, *by).agg(
         F.max(F.coalesce(F.col("months_in_production"), F.lit(0))).alias("_months"),
         *[F.sum(null_as_zero(F.col(m))).alias(f"_{m}") for m in MEASURES],
         F.count(F.lit(1)).alias("_rows"),
