@@ -23,8 +23,12 @@ def detect_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_name", delimited.guess_delimiter(delimited.header_line(F.col("content"))).alias("delimiter"))
 
 
-def parsed_records(files: DataFrame) -> DataFrame:
-    """One row per data record: file_name, received_at, delimiter, header, record_no, fields."""
+def parsed_records(files: DataFrame, with_header: bool = False) -> DataFrame:
+    """One row per data record: file_name, received_at, delimiter, header, record_no, fields.
+
+    With ``with_header`` the header comes too, as record 0.
+    """
+    skipped = 0 if with_header else 1
     with_delim = files.select(
         "file_name",
         "received_at",
@@ -36,7 +40,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
         "received_at",
         "delimiter",
         delimited.split_fields(F.col("_records")[0], F.col("delimiter")).alias("header"),
-        F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
+        F.slice(F.col("_records"), skipped + 1, F.greatest(F.size("_records") - skipped, F.lit(0))).alias("_data"),
     )
     return with_header.select(
         "file_name", "received_at", "delimiter", "header", F.posexplode("_data").alias("_pos", "_record")
@@ -45,7 +49,7 @@ def parsed_records(files: DataFrame) -> DataFrame:
         "received_at",
         "delimiter",
         "header",
-        (F.col("_pos") + 1).cast("long").alias("record_no"),
+        (F.col("_pos") + skipped).cast("long").alias("record_no"),
         delimited.split_fields(F.col("_record"), F.col("delimiter")).alias("fields"),
     )
 
@@ -76,32 +80,20 @@ def profile_delivered_files(spark: SparkSession, data_dir: str, n_preview: int =
     records of each file are saved as a preview table next to the profile.
     """
     tokens = load_null_tokens(spark, data_dir, origins=("reader_default",))
-    files = read_table(spark, data_dir, "filing_files")
-    recs = parsed_records(files)
-    preview = recs.where(F.col("record_no") <= n_preview).select("file_name", "record_no", "fields")
+    recs = parsed_records(read_table(spark, data_dir, "filing_files"), with_header=True)
+    recs = recs.select("file_name", "delimiter", "record_no", "fields", F.size("header").alias("width"))
+    recs = overwrite_table(recs, work_path(spark, data_dir, "profiles", "records"))
+    preview = recs.where(F.col("record_no").between(1, n_preview)).select("file_name", "record_no", "fields")
     overwrite_table(preview, work_path(spark, data_dir, "profiles", "preview"))
 
-    cells = recs.select("file_name", F.posexplode("header").alias("_i", "_h"), "fields").select(
-        "file_name", (F.col("_i") + 1).alias("column_position"), F.try_element_at(F.col("fields"), (F.col("_i") + 1).cast("int")).alias("v")
-    )
+    values = F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.try_element_at(F.col("fields"), i))
+    cells = recs.select("file_name", "delimiter", (F.col("record_no") == 0).alias("is_header"), F.posexplode(values).alias("_i", "v"))
     missing = F.col("v").isNull() | (F.col("v") == "") | F.col("v").isin(tokens)
-    counts = cells.groupBy("file_name", "column_position").agg(F.count_if(missing).alias("null_count"))
-    per_file = recs.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
-
-    headers = files.select(
-        "file_name",
-        delimited.guess_delimiter(delimited.header_line(F.col("content"))).alias("delimiter"),
-        delimited.split_records(F.col("content"))[0].alias("_h0"),
-    )
-    headers = headers.select(
-        "file_name", "delimiter", F.posexplode(delimited.split_fields(F.col("_h0"), F.col("delimiter"))).alias("_i", "column_header")
-    ).withColumn("column_position", (F.col("_i") + 1))
-    out = headers.join(per_file, "file_name", "left").join(counts, ["file_name", "column_position"], "left")
-    return out.select(
-        "file_name",
-        "delimiter",
-        F.col("column_position").cast("int").alias("column_position"),
-        "column_header",
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
+    return (
+        cells.groupBy("file_name", "delimiter", (F.col("_i") + 1).alias("column_position"))
+        .agg(
+            F.max(F.when(F.col("is_header"), F.col("v"))).alias("column_header"),
+            F.count_if(~F.col("is_header")).alias("records"),
+            F.count_if(~F.col("is_header") & missing).alias("null_count"),
+        )
     )

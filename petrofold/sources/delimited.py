@@ -7,9 +7,10 @@ Python worker is involved:
 
 * the delimiter is guessed from the header line, counting each candidate
   outside double-quoted sections;
-* records are the maximal runs of unquoted non-line-feed text and quoted
-  sections (a quoted section may hold line feeds); a record ending in CR LF
-  loses the CR, and empty lines are no records;
+* records are the runs of unquoted text and quoted sections up to a line
+  feed or the end of the file (a quoted section may hold line feeds); LF and
+  CR LF end a record alike. An empty line is a record, but the nothing after
+  the last line break is not;
 * fields are found by prefixing the record with the delimiter and matching
   "delimiter, then unquoted text or quoted sections"; a quoted field loses
   its outer quotes and each doubled quote becomes one.
@@ -28,7 +29,7 @@ from petrofold.functions.text import strip_ws
 # Candidate delimiters in order of preference; a comma wins ties and empty headers.
 DELIMITERS = [",", ";", "|", "\t"]
 
-_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+_RECORD = r'(?:[^"\n]++|"[^"]*+(?:"|\z))*+(?:\n|\z)'
 _UNQUOTED_SECTIONS = r'"[^"]*+(?:"|$)'
 
 
@@ -65,7 +66,8 @@ def guess_delimiter(header: Column) -> Column:
 def split_records(content: Column) -> Column:
     """array<string> of the file's records, the header first."""
     recs = F.regexp_extract_all(strip_bom(content), F.lit(_RECORD), 0)
-    return F.transform(recs, lambda r: F.regexp_replace(r, "\r$", ""))
+    recs = F.slice(recs, 1, F.size(recs) - 1)  # the last match is the empty one at the end of the text
+    return F.transform(recs, lambda r: F.regexp_replace(r, r"\r?\n\z|\r\z", ""))
 
 
 def unquote(field: Column) -> Column:

@@ -6,8 +6,10 @@ import io
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from petrofold.plans import delivered
+from petrofold.sources.delimited import split_records
 from tests.fixtures import write_tables, golden_rows
 
 HEADER = ["API Well Number", "County", "Company Name", "Gas Produced, Mcf", "Reporting Year", "Remarks"]
@@ -77,3 +79,12 @@ def test_profile_counts_reader_tokens_only(spark, files_dir):
     assert prof[("a.csv", 6)].column_header == "Remarks" and prof[("a.csv", 6)].null_count == 1
     assert prof[("b.csv", 2)].null_count == 1 and prof[("b.csv", 2)].records == 2
     assert prof[("a.csv", 4)].column_header == "Gas Produced, Mcf"
+
+
+def test_blank_lines_are_records_whatever_ends_a_line(spark):
+    for end in ("\n", "\r\n"):
+        for last in ("", end):
+            text = end.join(["h", "1", "", '"a' + end + 'b"', "2"]) + last
+            got = spark.createDataFrame([(text,)], "t string").select(split_records(F.col("t"))).first()[0]
+            assert got == ["h", "1", "", '"a' + end + 'b"', "2"]
+    assert spark.createDataFrame([("",)], "t string").select(split_records(F.col("t"))).first()[0] == []
