@@ -10,7 +10,7 @@ class's own probability. All probabilities of a context sum to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -75,6 +75,29 @@ def discounts(seen: dict[int, int]) -> list[float]:
     return out
 
 
+def _adjuster(single: np.ndarray, factor: list[float]) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """What one context changes in the log probability of each class, as one packed row.
+
+    A context has at most one row per class, so a group is bounded like the classes.
+    """
+    kept = np.array([0.0, *factor, 1.0])
+
+    def adjust(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        followers, times = rows["follower"].to_numpy(), rows["count"].to_numpy()
+        # One more than was seen, so that every context keeps something for unseen followers.
+        p = kept[np.minimum(times, DISCOUNTED + 1)] * times / (times.sum() + 1)
+        covered = single[followers].sum()
+        if covered < 1 - 1e-9:
+            backoff = (1 - p.sum()) / (1 - covered)
+        else:  # every class was seen here
+            backoff, p = 1.0, p / p.sum()
+        out = np.full(len(single), np.log10(backoff), np.float32)
+        out[followers] = np.log10(p / single[followers])
+        return pd.DataFrame({"context": [key[0]], "changes": [out.tobytes()]})
+
+    return adjust
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all texts by a model learnt from the rows where ``learn`` holds.
 
@@ -85,8 +108,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     each; without training rows every token has probability 1; an empty table
     gives no rows; other columns are ignored.
 
-    Counts live in tables partitioned by key. A text's rare words and class
-    pairs are joined with them; only the common classes are sent to every task.
+    Word counts live in a table partitioned by word, with which the rare words
+    of the texts are joined. Every task gets the common words and the table of
+    class pairs: at most 5002 classes, so at most 100 MB for any corpus.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -104,33 +128,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     pairs = _counted(training, lambda t: classes.pairs(classes.of(tokens(t)))).checkpoint()
     factor = discounts({r[0]: r[1] for r in pairs.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count("*")).collect()})
     n = F.lit(classes.n)
-    before = F.floor(F.col("key") / n)
-    # One row per class: bounded like the classes themselves.
-    follower = F.broadcast(spark.createDataFrame([(i, float(p)) for i, p in enumerate(single)], "follower long, single double"))
-    context = F.broadcast(pairs.groupBy(before.alias("context")).agg(F.sum("count").alias("seen")))
-    kept = F.when(F.col("count") <= DISCOUNTED, F.element_at(F.array(*map(F.lit, factor)), F.least("count", F.lit(DISCOUNTED)).cast("int"))).otherwise(1.0)
-    estimates = (
-        pairs.select("key", "count", before.alias("context"), (F.col("key") % n).alias("follower"))
-        .join(follower, "follower").join(context, "context")
-        # One more than was seen, so that every context keeps something for unseen followers.
-        .withColumn("p", kept * F.col("count") / (F.col("seen") + 1))
-    )
-    backoff, scale = np.ones(classes.n), np.ones(classes.n)
-    for h, p, covered in estimates.groupBy("context").agg(F.sum("p"), F.sum("single")).collect():
-        if covered < 1 - 1e-9:
-            backoff[h] = (1 - p) / (1 - covered)
-        else:  # every class was seen here
-            scale[h] = 1 / p
-    logs = np.log10(backoff)
-    weights = F.broadcast(spark.createDataFrame([(i, float(b), float(s)) for i, (b, s) in enumerate(zip(backoff, scale))], "context long, backoff double, scale double"))
-    # What a seen pair or word adds to the value that every text starts from.
-    model = (
-        estimates.join(weights, "context")
-        .select("key", F.log10(F.col("p") * F.col("scale") / F.col("single") / F.col("backoff")).alias("value"), F.lit(False).alias("word"))
-        .unionByName(words.select("key", F.log10((F.col("count") + 0.5) / 0.5).alias("value"), F.lit(True).alias("word")))
-    )
+    by_context = pairs.select(F.floor(F.col("key") / n).alias("context"), (F.col("key") % n).alias("follower"), "count").groupBy("context")
+    changes = np.zeros((classes.n, classes.n), np.float32)
+    for context, packed in by_context.applyInPandas(_adjuster(single, factor), "context long, changes binary").toLocalIterator():
+        changes[context] = np.frombuffer(packed, np.float32)
+    shared = spark.sparkContext.broadcast(changes)
     known_logs = np.log10(counts + 0.5)
-    known_logs[RARE_CLASS] = np.log10(0.5)
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,38 +141,32 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             for text in batch["text"]:
                 kinds_ = classes.of(tokens(text))
                 contexts = np.append(START_CLASS, kinds_[:-1])
-                found.append((len(kinds_), int((counts[kinds_] > 0).sum()), float(known_logs[kinds_].sum()), float(logs[contexts].sum())))
-            yield pd.concat([batch[["id", "row"]].reset_index(drop=True), pd.DataFrame(found, columns=["n_tokens", "common", "base", "backed_off"])], axis=1)
+                found.append((len(kinds_), int((counts[kinds_] > 0).sum()), float(known_logs[kinds_].sum()), float(shared.value[contexts, kinds_].sum(dtype=float))))
+            yield pd.concat([batch[["id", "row"]].reset_index(drop=True), pd.DataFrame(found, columns=["n_tokens", "common", "base", "changed"])], axis=1)
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some, parts = batch.iloc[at : at + 500], []
                 for row, text in zip(some["row"], some["text"]):
                     found = tokens(text)
-                    kinds_ = classes.of(found)
-                    for word, keys in ((True, found[kinds_ == RARE_CLASS].view(np.int64)), (False, classes.pairs(kinds_))):
-                        key, times = np.unique(keys, return_counts=True)
-                        parts.append(pd.DataFrame({"row": row, "key": key, "word": word, "times": times}))
+                    key, times = np.unique(found[classes.of(found) == RARE_CLASS].view(np.int64), return_counts=True)
+                    parts.append(pd.DataFrame({"row": row, "key": key, "times": times}))
                 yield pd.concat(parts)
 
     id_type = docs.schema[id_col].dataType
     keyed = rows.select(F.col("id").cast("string").alias("id"), F.xxhash64("text").alias("row"), "text")
-    started = keyed.mapInPandas(start, "id string, row long, n_tokens long, common long, base double, backed_off double")
+    started = keyed.mapInPandas(start, "id string, row long, n_tokens long, common long, base double, changed double")
     # Copies of a text share a key, so their sum is divided by their number.
     copies = keyed.groupBy("row").agg(F.count("*").alias("copies"))
-    times = F.col("times")
+    # What a seen word adds to the value that every rare word starts from.
     added = (
-        keyed.select("row", "text").mapInPandas(look_up, "row long, key long, word boolean, times int").join(model.hint("merge"), ["key", "word"])
-        .groupBy("row").agg(
-            F.sum(F.when(F.col("word"), times * F.col("value"))).alias("words"),
-            F.sum(F.when(F.col("word"), times)).alias("rare"),
-            F.sum(F.when(~F.col("word"), times * F.col("value"))).alias("pairs"),
-        )
+        keyed.select("row", "text").mapInPandas(rare_words, "row long, key long, times int").join(words.hint("merge"), "key")
+        .groupBy("row").agg(F.sum(F.col("times") * F.log10((F.col("count") + 0.5) / 0.5)).alias("words"), F.sum("times").alias("rare"))
     )
     zero = lambda c: F.coalesce(F.col(c) / F.col("copies"), F.lit(0))
     base = F.col("base") + zero("words") - F.col("n_tokens") * F.lit(float(np.log10(whole)))
     return started.join(copies, "row").join(added, "row", "left").select(
         F.col("id").cast(id_type).alias(id_col), "n_tokens", (F.col("common") + zero("rare")).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("backed_off") + zero("pairs")).alias("score"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("changed")).alias("score"),
     )
