@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.plans.contract import load_contract, load_null_tokens
+from petrofold.plans.contract import Contract, load_contract, load_null_tokens
 from petrofold.plans.ingest import clean_rows
+from petrofold.plans.marts import KEY, MEASURES, code_tables, conform_staging, dedup_rows, dim_well_rows, dim_year_rows, fact_rows
 from petrofold.session import work_path
 from petrofold.sources import delimited
 from petrofold.sources.tables import overwrite_table, read_table
@@ -54,22 +55,65 @@ def parsed_records(files: DataFrame, with_header: bool = False) -> DataFrame:
     )
 
 
-def ingest_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read delivered files with the contract's schema, all text, then clean the values.
+def delivered_rows(spark: SparkSession, data_dir: str, contract: Contract) -> DataFrame:
+    """The records of all delivered files with the contract's columns, as text.
 
     Headers (stripped) map to contract columns through their source header;
     absent columns are NULL, undeclared ones are dropped, and a short record
-    gets NULL for its missing trailing fields. No gate applies.
+    gets NULL for its missing trailing fields.
     """
-    contract = load_contract(spark, data_dir)
-    tokens = load_null_tokens(spark, data_dir)
     recs = parsed_records(read_table(spark, data_dir, "filing_files")).withColumn("_h", delimited.stripped(F.col("header")))
     cols = {}
     for c in contract.columns:
         pos = F.array_position(F.col("_h"), F.lit(c.source_header)).cast("int")
         cols[c.name] = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
-    rows = recs.select("file_name", "record_no", *[v.alias(k) for k, v in cols.items()])
-    return clean_rows(rows, contract, tokens).select("file_name", "record_no", *contract.names)
+    return recs.select("file_name", "record_no", *[v.alias(k) for k, v in cols.items()])
+
+
+def ingest_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read delivered files with the contract's schema, all text, then clean the values. No gate applies."""
+    contract = load_contract(spark, data_dir)
+    rows = delivered_rows(spark, data_dir, contract)
+    return clean_rows(rows, contract, load_null_tokens(spark, data_dir)).select("file_name", "record_no", *contract.names)
+
+
+def load_files_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered files to the finished star schema, setting single bad records aside.
+
+    A record without a required value or with a negative number goes to the
+    table ``quarantine`` with its delivered values and every reason; all others
+    replace the table ``raw``, from which staging, well-years, dimensions and
+    fact are rebuilt. ``file_report`` counts the delivered, loaded and
+    quarantined records of each file. Returns the fact with the well's and the
+    year's descriptive columns. All tables lie in this job's own folder, so the
+    marts built from the gated rows stay as they are.
+    """
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return overwrite_table(df, work_path(spark, data_dir, "quarantine_load", name))
+
+    contract = load_contract(spark, data_dir)
+    rows = delivered_rows(spark, data_dir, contract).withColumn("delivered", F.struct(*contract.names))
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in contract.required]
+    reasons += [F.when(F.col(c) < 0, F.lit(f"{c} is negative")) for c in contract.non_negative]
+    clean = clean_rows(rows, contract, load_null_tokens(spark, data_dir)).withColumn("reasons", F.array_compact(F.array(*reasons)))
+    records = write(clean, "records")
+    bad = F.size("reasons") > 0
+    write(records.where(bad).select("file_name", "record_no", "delivered.*", "reasons"), "quarantine")
+    raw = write(records.where(~bad).select("file_name", "record_no", *contract.names), "raw")
+    counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("delivered"), F.count_if(~bad).alias("loaded"), F.count_if(bad).alias("quarantined"))
+    files = read_table(spark, data_dir, "filing_files").select("file_name")
+    write(files.join(counts, "file_name", "left").na.fill(0), "file_report")
+
+    wells_by_year = write(dedup_rows(write(conform_staging(raw), "stage_filings")), "dedup_well_years")
+    wells = write(dim_well_rows(wells_by_year, *code_tables(spark, data_dir)), "dim_well")
+    years = write(dim_year_rows(wells_by_year), "dim_year")
+    fact = write(fact_rows(wells_by_year), "fct_annual_production")
+    described = ["well_name", "company_name", "well_status_desc", "well_type_desc", "lifetime_oil_bbl"]
+    return (
+        fact.join(wells.select("well_sk", *described), "well_sk", "left")
+        .join(years.select("year_sk", "decade_label"), "year_sk", "left")
+        .select(*KEY, "months_in_production", *MEASURES, "county", *described, "decade_label")
+    )
 
 
 def profile_delivered_files(spark: SparkSession, data_dir: str, n_preview: int = 10) -> DataFrame:

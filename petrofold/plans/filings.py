@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrofold.functions.keys import null_as_zero
 from petrofold.functions.text import round_half_away
-from petrofold.plans.ingest import accepted_filings, cleaned_filings, clean_filings
+from petrofold.plans.contract import load_contract, load_null_tokens
+from petrofold.plans.ingest import FILE_COLUMNS, accepted_filings, clean_filings, clean_rows, cleaned_filings, violation_flags
 from petrofold.plans.marts import stage_filings
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv_partitioned
@@ -59,6 +61,33 @@ def restated_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files holding rows delivered more than once, and the volumes counted too often.
+
+    Equal rows are folded into one with their number before anything is
+    cleaned; the file gate gives the same answer on the folded rows.
+    """
+    contract = load_contract(spark, data_dir)
+    raw = read_table(spark, data_dir, "well_filings")
+    folded = raw.groupBy(*FILE_COLUMNS, *contract.names).agg(F.count(F.lit(1)).alias("_n"))
+    clean = clean_rows(folded, contract, load_null_tokens(spark, data_dir)).withColumns(violation_flags(contract))
+    volumes = {"extra_oil": "oil_produced_bbl", "extra_gas": "gas_produced_mcf", "extra_water": "water_produced_bbl"}
+    per_file = clean.groupBy("source_file").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.col("_n") - 1).alias("extra_rows"),
+        F.max("_n").alias("copies"),
+        (F.min("_n") == F.max("_n")).alias("complete"),
+        *[F.sum((F.col("_n") - 1) * null_as_zero(F.col(c))).alias(name) for name, c in volumes.items()],
+        F.max(F.greatest("_null_key", "_negative")).alias("_failed"),
+    )
+    return per_file.where("_failed = 0 AND extra_rows > 0").drop("_failed")
+
+
+def folded_name(name: Column) -> Column:
+    """The upper-cased name with everything but Unicode letters and digits removed."""
+    return F.upper(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
+
+
 def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator spellings that differ only in case, punctuation or spacing.
 
@@ -66,8 +95,7 @@ def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Unicode letter or digit removed.
     """
     names = clean_filings(spark, data_dir).where(F.col("company_name").isNotNull()).select("company_name")
-    folded = F.upper(F.regexp_replace(F.col("company_name"), r"[^\p{L}\p{N}]", ""))
-    per_name = names.groupBy("company_name").agg(F.count(F.lit(1)).alias("n")).withColumn("folded_name", folded)
+    per_name = names.groupBy("company_name").agg(F.count(F.lit(1)).alias("n")).withColumn("folded_name", folded_name(F.col("company_name")))
     grouped = per_name.groupBy("folded_name").agg(
         F.sort_array(F.collect_list("company_name")).alias("variants"), F.sum("n").alias("rows"), F.count(F.lit(1)).alias("_k")
     )

@@ -88,7 +88,8 @@ def clean_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_filings(spark, data_dir).select(*FILE_COLUMNS, *contract.names)
 
 
-def _flags(contract: Contract) -> dict[str, F.Column]:
+def violation_flags(contract: Contract) -> dict[str, F.Column]:
+    """Whether a cleaned row lacks a required value or holds a negative number, as 0 or 1."""
     null_key = F.lit(False)
     for c in contract.required:
         null_key = null_key | F.col(c).isNull()
@@ -111,7 +112,7 @@ def file_gate(clean: DataFrame, contract: Contract, strict: bool = False) -> Dat
     key = contract.key
     numeric = contract.numeric
     per_key = (
-        clean.withColumns(_flags(contract))
+        clean.withColumns(violation_flags(contract))
         .groupBy("source_file", *key)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -157,7 +158,7 @@ def file_acceptance(clean: DataFrame, contract: Contract) -> DataFrame:
     This is the gate alone, without the report's duplicate counts, so it
     costs a single shuffle of one partial row per file and task.
     """
-    flags = _flags(contract)
+    flags = violation_flags(contract)
     per_file = clean.groupBy("source_file").agg(
         F.max(flags["_null_key"]).alias("_bad_key"), F.max(flags["_negative"]).alias("_bad_value")
     )

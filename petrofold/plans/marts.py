@@ -189,22 +189,27 @@ def well_year_partials(stage: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_well_year_partials(partials: DataFrame) -> DataFrame:
-    """Well-years from any number of partial aggregates of the same keys."""
-    merged = partials.groupBy(*KEY).agg(
+def combine_well_year_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fewer partial aggregates from many: one per (well, year) and ``by``."""
+    return partials.groupBy(*KEY, *by).agg(
         F.max("_months").alias("_months"),
-        *[F.sum(f"_{m}").alias(m) for m in MEASURES],
-        F.sum("_rows").alias("records_aggregated"),
+        *[F.sum(f"_{m}").alias(f"_{m}") for m in MEASURES],
+        F.sum("_rows").alias("_rows"),
         F.min("_best").alias("_best"),
     )
+
+
+def merge_well_year_partials(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Well-years from any number of partial aggregates, one for each value of ``by``."""
     null_key = F.col("api_well_number").isNull() | F.col("reporting_year").isNull()
-    return merged.select(
+    return combine_well_year_partials(partials, by).select(
+        *by,
         *KEY,
         F.least(F.lit(12), F.col("_months")).cast("long").alias("months_in_production"),
-        *MEASURES,
+        *[F.col(f"_{m}").alias(m) for m in MEASURES],
         *[F.when(~null_key, F.col(f"_best.{a}")).alias(a) for a in ATTRS],
-        F.col("records_aggregated").cast("long").alias("records_aggregated"),
-    ).select(*WELL_YEAR_COLUMNS)
+        F.col("_rows").cast("long").alias("records_aggregated"),
+    )
 
 
 def dim_well_rows(well_years: DataFrame, status_codes: DataFrame, type_codes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,12 +58,13 @@ def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     return out
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, fail_on_error: bool = True) -> DataFrame:
+def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, fail_on_error: bool = False) -> DataFrame:
     """Full refresh of the marts, then the declared checks.
 
-    Returns one row per published relation with its row count. Every check
-    is evaluated and logged first; then, if an error-severity check failed,
-    the run raises ``CheckFailed`` (the writes stay).
+    Returns one row per published relation: its row count and how many
+    error-severity checks failed on it. The refresh has failed when any did.
+    A scheduled job sets ``fail_on_error``: it then raises ``CheckFailed``
+    after every check has been evaluated and logged. The writes stay.
     """
     rel = publish_marts(spark, data_dir, as_of)
     results = evaluate_suite(rel, load_checks(spark, data_dir), as_of=as_of)
@@ -70,12 +72,16 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     failed = results.where(F.col("status") != "pass").collect()
     for r in failed:
         log.warning("check %s %s.%s %s: %s failures (%s)", r.check_id, r.relation, r.column_name, r.check_type, r.failures, r.status)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in rel.items()]
+    errors = [r for r in failed if r.status == "fail"]
+    failed_checks = Counter(r.relation for r in errors)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count", F.lit(failed_checks[name]).cast("long").alias("failed_checks"))
+        for name, df in rel.items()
+    ]
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
     counts = overwrite_table(counts, work_path(spark, data_dir, "marts", "refresh_counts"))
-    errors = [r for r in failed if r.status == "fail"]
     if errors and fail_on_error:
         raise CheckFailed(f"{len(errors)} error-severity checks failed: {[r.check_id for r in errors]}")
     return counts
