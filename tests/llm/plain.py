@@ -99,3 +99,20 @@ def single_token_scores(rows, learn):
         i: (len(cut(t)), sum(seen[w] > 0 for w in cut(t)), total, sum(np.log10((seen[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in cut(t)))
         for i, t in rows
     }
+
+
+def pair_scores(rows, learn, factor):
+    """Returns {id: score} of the backoff model; factor: the discount for each count from 1."""
+    cut = lambda t: [*words((t or "").translate(ASCII_LOWER)), None]
+    with_context = lambda t: list(zip([None, *cut(t)], cut(t)))
+    single = Counter(w for i, t in rows if learn(i) for w in cut(t))
+    pairs = Counter(p for i, t in rows if learn(i) for p in with_context(t))
+    whole = sum(single.values()) + 0.5 * (len(single) + 1)
+    alone = lambda w: (single[w] + 0.5) / whole
+    p = {(u, w): n * (factor[n - 1] if n <= len(factor) else 1) / (single[u] + 1) for (u, w), n in pairs.items()}
+    seen, covered = Counter(), Counter()
+    for (u, w), x in p.items():
+        seen[u] += x
+        covered[u] += alone(w)
+    backoff = lambda u, w: (1 - seen[u]) / (1 - covered[u]) * alone(w)
+    return {i: sum(np.log10(p[x] if x in p else backoff(*x)) for x in with_context(t)) for i, t in rows}

@@ -144,6 +144,25 @@ def test_language_model(docs, pairs):
         assert got[i].score <= 0
 
 
+@pytest.mark.parametrize("chunk_tokens", [1 << 21, 50])
+def test_language_model_counts_every_pair_of_words(spark, docs, pairs, monkeypatch, chunk_tokens):
+    monkeypatch.setattr(katz, "CHUNK_TOKENS", chunk_tokens)
+    monkeypatch.setattr(katz, "PART_TOKENS", 1000)
+    used = []
+    discounts = katz.discounts
+    monkeypatch.setattr(katz, "discounts", lambda seen: used.append(discounts(seen)) or used[-1])
+    got = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
+    assert got == pytest.approx(plain.pair_scores(pairs, lambda i: i % 5 != 0, used[0]), rel=1e-9)
+
+
+def test_order_of_rare_words_matters(spark):
+    """Made-up texts; each rare word is far below a ten-thousandth of all tokens."""
+    rows = [(i, "common words again " * 2000) for i in range(10)] + [(10, "zorp quimble fandor"), (11, "zorp quimble fandor"), (12, "fandor quimble zorp")]
+    got = {r.doc_id: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 11).collect()}
+    assert got[11].base_score == pytest.approx(got[12].base_score)
+    assert got[11].score > got[12].score + 1
+
+
 def test_top_k(spark):
     r = np.random.default_rng(1)
     rows = [(i, r.normal(size=8).tolist()) for i in range(300)] + [(300, None), (301, [None] * 8), (302, [float("nan")] * 8), (303, [1e308] * 2), (350, [])]
