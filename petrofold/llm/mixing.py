@@ -168,12 +168,13 @@ def mixed_documents(
     shard_slots: int = 16384,
     seed: int = 17,
 ) -> DataFrame:
-    """The mix as documents: each row's taken words, one row per pass over its source.
+    """The mix as documents: one row per unbroken run of a row's taken words, for each pass over its source.
 
-    A row taken whole keeps its text unchanged; of others the taken words stay
-    in their order with the white space after them. Rows without words are not
-    in the mix. Rows equal in id, source and text are placed once and all get
-    what is taken of it. All input columns are kept; an empty table gives no rows.
+    A row taken whole keeps its text unchanged; of others each run of words
+    that follow each other is a text of its own, with the white space after
+    them, so no text hides a gap. Rows without words are not in the mix. Rows
+    equal in id, source and text are placed once and all get what is taken of
+    it. All input columns are kept; an empty table gives no rows.
     """
     row = F.xxhash64(text_or_empty("text"))
     sized = docs.select(F.col(id_col), "source", F.regexp_count(text_or_empty("text"), F.lit(WORD)).cast("long").alias("size"), row.alias("_row"))
@@ -181,14 +182,18 @@ def mixed_documents(
     parts = (
         mix(placed, block_words, shard_slots, seed)
         .groupBy("source_no", "doc_no", "pass")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_parts"), F.sum("length").alias("_taken"))
+        .agg(F.collect_list("start").alias("_starts"), F.collect_list(F.col("start") + F.col("length")).alias("_ends"), F.sum("length").alias("_taken"))
+        # Where one piece ends and another starts, the run goes on.
+        .withColumn("_from", F.sort_array(F.array_except("_starts", "_ends")))
+        .withColumn("_to", F.sort_array(F.array_except("_ends", "_starts")))
         .join(placed, ["source_no", "doc_no"])
-        .select("_row", F.col(id_col).alias("_id"), F.col("source").alias("_source"), "_parts", (F.col("_taken") == F.col("size")).alias("_whole"))
+        .select("_row", F.col(id_col).alias("_id"), F.col("source").alias("_source"), "_from", "_to", (F.col("_taken") == F.col("size")).alias("_whole"))
     )
     joined = docs.join(parts, (row == parts["_row"]) & docs[id_col].eqNullSafe(parts["_id"]) & docs["source"].eqNullSafe(parts["_source"]))
     # The outer transform binds the list of words once per row.
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.transform(
-        F.array(words), lambda w: F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(w, (p["start"] + 1).cast("int"), p["length"].cast("int")))), "")
-    )[0]
-    return joined.withColumn("text", F.when(F.col("_whole"), F.col("text")).otherwise(cut)).select(*docs.columns)
+    run = lambda w: lambda start, end: F.array_join(F.slice(w, (start + 1).cast("int"), (end - start).cast("int")), "")
+    cut = F.transform(F.array(words), lambda w: F.zip_with("_from", "_to", run(w)))[0]
+    texts = F.when(F.col("_whole"), F.array("text")).otherwise(cut)
+    # No list is empty; a plain explode would build each one twice to check that.
+    return joined.withColumn("text", F.explode_outer(texts)).select(*docs.columns)

@@ -88,6 +88,22 @@ def test_mixing(docs, rows):
     assert abs(sum(len(plain.words(r.text)) for r in mixed.collect()) - sum(sizes.values())) <= 500
 
 
+def test_mixed_texts_hide_no_gap(spark):
+    """Made-up texts of numbered words, so that a gap shows as a jump."""
+    rows = [(i, " ".join(f"{i}-{k}" for k in range(1000)), "ab"[i % 2]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_documents(docs, weights=(1, 4), share=0.5).collect()
+    assert abs(sum(len(plain.words(r.text)) for r in got) - 6000) <= 130
+    whole = {r[0]: r[1] for r in rows}
+    assert len(got) > 12 and all(r.text in whole[r.doc_id] for r in got)
+    taken = [w for r in got for w in plain.words(r.text)]
+    assert len(taken) == len(set(taken))
+    # Runs are as long as they can be: none begins where another ends.
+    ends = {plain.words(r.text)[-1] for r in got}
+    before = lambda w: "-".join([w.split("-")[0], str(int(w.split("-")[1]) - 1)])
+    assert not any(before(plain.words(r.text)[0]) in ends for r in got)
+
+
 def test_permutation_hits_every_number_once(spark):
     for n in (1, 2, 7, 1000):
         got = spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(5))).collect()
