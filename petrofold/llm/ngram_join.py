@@ -132,13 +132,13 @@ def near_copies(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
-    """Keep one document of each class of near copies: the one with the smallest id.
+    """Keep one document of each class of near copies: the one with the largest id.
 
-    All columns are kept. Repeated rows stay once. Where no document of a class
-    has an id, the one with the smallest text hash stays.
+    That is also the one in which a line shared by many documents stays. All
+    columns are kept. Repeated rows stay once. Where no document of a class
+    has an id, the one with the largest text hash stays.
     """
-    # Structs order a NULL first, so whether an id is missing goes before it.
-    best = F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash"))
+    best = F.max(F.struct(F.col(id_col).alias("id"), "text_hash"))
     kept = near_copies(docs, id_col, text_col, **limits).groupBy("text_class").agg(best.alias("k")).select(
         F.col("k.id").alias("_id"), F.col("k.text_hash").alias("_hash")
     )

@@ -70,7 +70,19 @@ def test_near_copies(docs, pairs, monkeypatch):
         got = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_copies(docs).collect()}
         assert got == want
     kept = {r.doc_id for r in ngram_join.drop_near_copies(docs).collect()}
-    assert kept == {c for c, _ in want.values()}
+    assert kept == {max(i for i, (c, _) in want.items() if c == least) for least, _ in want.values()}
+
+
+def test_a_shared_line_outlives_its_near_copies(spark):
+    """Made-up texts; the last of five holders of a line has an earlier near copy."""
+    line = "this long line stands in five of the documents here"
+    text = lambda i, n=200: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(i, f"{text(i)}\n{line}") for i in range(1, 5)] + [(0, text(9)), (9, f"{text(9)}\n{line}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    thinned = line_dedup.drop_shared_lines(docs).select("doc_id", F.col("kept_text").alias("text"))
+    left = ngram_join.drop_near_copies(thinned).collect()
+    assert {r.doc_id for r in left} == {1, 2, 3, 4, 9}
+    assert sum(line in r.text for r in left) == 1
 
 
 def test_mixing(docs, rows):
