@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrofold.llm import exact_dedup, katz, line_dedup, mixing, ngram_join, packing, sharding, token_counts, top_k, toxicity
+from petrofold.llm import exact_dedup, katz, line_dedup, mixing, ngram_join, packing, phrases, sharding, token_counts, top_k, toxicity, whitening
 from petrofold.session import shared_dir
 from petrofold.sources.tables import read_table
 
@@ -85,3 +85,16 @@ def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all vectors for every fiftieth one."""
     return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four uncorrelated components of largest variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat ten consecutive words of a benchmark item, and how many of their words do."""
+    found = phrases.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("items_sha256", F.sha2(F.array_join("items", ","), 256)).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"
+    )
