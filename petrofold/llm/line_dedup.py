@@ -21,6 +21,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the others keep their remaining lines in order. NULL and empty texts are
     one empty line. Rows sharing an id count as one document, rows without an
     id as one more that ranks below all others; an empty table gives no rows.
+    Columns that already have one of the new names are replaced.
 
     Only hashes and line positions are shuffled by line, never the lines; a
     line found everywhere is counted by partial sums.
@@ -49,13 +50,13 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = F.transform(
         F.array(F.split(text_or_empty(text_col), "\n", -1)),
         lambda ls: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), F.col("_drops")), lambda p: F.get(ls, p)), "\n"
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), drops["_drops"]), lambda p: F.get(ls, p)), "\n"
         ),
     )[0]
     joined = docs.join(drops, docs[id_col].eqNullSafe(drops["_id"]) & (row == drops["_row"]), "left")
     return joined.select(
-        *[docs[c] for c in docs.columns],
-        F.when(F.col("_drops").isNull(), text_or_empty(text_col)).otherwise(kept).alias("kept_text"),
+        *[docs[c] for c in docs.columns if c.lower() not in ("kept_text", "n_lines", "n_dropped")],
+        F.when(drops["_drops"].isNull(), text_or_empty(text_col)).otherwise(kept).alias("kept_text"),
         F.size(F.split(text_or_empty(text_col), "\n", -1)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(drops["_drops"]), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -57,7 +57,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
     """Learn weights from labelled documents: rows (place, weight), place -1 holding the bias.
 
     Labels other than 0 and 1 and labels without a document are ignored; of
-    repeated labels of one id the largest counts. Texts are turned into
+    repeated labels of one id the largest counts. Unless both classes are there,
+    nothing can be learnt and there are no weights. Texts are turned into
     features where they are read; one task then learns from the bounded sample.
     """
     one_each = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("_label"))
@@ -75,7 +76,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
         model = Ftrl()
         # Both classes weigh the same, however rare toxic texts are.
         counts = np.bincount([label for label, _ in rows], minlength=2)
-        importance = counts.sum() / 2 / np.maximum(counts, 1)
+        if not counts.all():
+            return
+        importance = counts.sum() / 2 / counts
         for _ in range(epochs):
             for label, found in rows:
                 model.learn(found, label, importance[label])
@@ -91,7 +94,8 @@ def score(docs: DataFrame, weights: DataFrame, text_col: str = "text") -> DataFr
     """Add ``score``, the probability that a text is toxic, to every row.
 
     Whole texts are scored; NULL and empty texts get the score of a text
-    without features. Repeated rows are scored each; other columns are kept.
+    without features, and without weights every score is 0. Repeated rows are
+    scored each; other columns are kept, but for an earlier ``score``.
     """
     rows = weights.collect()  # at most 2**BITS, a few thousand after the L1 penalty
     model = docs.sparkSession.sparkContext.broadcast({r[0]: r[1] for r in rows})
@@ -99,6 +103,9 @@ def score(docs: DataFrame, weights: DataFrame, text_col: str = "text") -> DataFr
     @F.pandas_udf("double")
     def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = dict(model.value)
+        if not known:
+            yield from (pd.Series(0.0, index=t.index) for t in batches)
+            return
         bias = known.pop(-1, 0.0)
         table = np.zeros(1 << BITS)
         table[np.array(list(known), np.int64)] = list(known.values())

@@ -35,7 +35,8 @@ def test_variants(spark, monkeypatch, block_letters):
     monkeypatch.setattr(spelling, "BLOCK_LETTERS", block_letters)
     r = random.Random(6)
     words = ["".join(r.choice("abé") for _ in range(r.randint(4, 7))) for _ in range(150)] + ["x" * 3000, "x" * 3001, "x" * 2999 + "y"]
-    said = [w for w in words for _ in range(r.choice([1, 3, 3, 7, 20, 50]))] + [None, "", None]
+    said = [w for w in words for _ in range(r.choice([1, 3, 3, 7, 20, 50]))]
+    said += ["oftenn"] * 3 + ["oftent"] * 8 + ["oftest"] * 30 + [None, "", None]
     table = spark.createDataFrame([(w, 1, "clash") for w in said], "word string, n int, near string").repartition(5)
     want = plain(said)
     assert sum(row[1] is not None for row in want) > 10 and any(row[1] != row[2] for row in want if row[1])
