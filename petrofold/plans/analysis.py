@@ -308,12 +308,16 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plugged_then_producing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wells reported plugged and abandoned that report production in a later year.
+    """Wells reported plugged and abandoned that report production in a later year."""
+    return plugged_wells_producing(well_years(spark, data_dir))
+
+
+def plugged_wells_producing(wy: DataFrame) -> DataFrame:
+    """The wells of ``wy`` with a productive year after a plugged one.
 
     The earliest plugged year with later production is the earliest plugged
     year whenever any productive year follows it.
     """
-    wy = well_years(spark, data_dir)
     plugged = F.min(F.when(F.col("well_status_code") == "PA", F.col(YEAR))).over(Window.partitionBy(WELL))
     productive = (F.coalesce(F.col("oil_produced_bbl"), F.lit(0.0)) + F.coalesce(F.col("gas_produced_mcf"), F.lit(0.0))) > 0
     rows = wy.select(WELL, YEAR, productive.alias("productive"), plugged.alias("plugged_year"))

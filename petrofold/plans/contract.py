@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from petrofold.session import collect_bounded
-from petrofold.sources.tables import read_table
+from petrofold.sources.tables import file_stamp, read_table
 
 NUMERIC_CLASSES = ("integer", "numeric")
 
@@ -67,23 +67,26 @@ class Contract:
         return {c.source_header: c.name for c in self.columns}
 
 
-_CACHE: dict[tuple, object] = {}
+_CACHE: dict[tuple, tuple] = {}
 
 
-def _cached(spark: SparkSession, kind: str, data_dir: str, build):
-    key = (spark.sparkContext.applicationId, kind, os.path.abspath(data_dir))
-    if key not in _CACHE:
-        _CACHE[key] = build()
-    return _CACHE[key]
+def _cached(spark: SparkSession, table: str, data_dir: str, build):
+    """What ``build`` made of a small table, made anew once the table's files have changed."""
+    key = (spark.sparkContext.applicationId, table, os.path.abspath(data_dir))
+    stamp = file_stamp(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    if key not in _CACHE or _CACHE[key][0] != stamp:
+        _CACHE[key] = (stamp, build())
+    return _CACHE[key][1]
 
 
 def load_contract(spark: SparkSession, data_dir: str) -> Contract:
-    """Read the ``ingest_contract`` table (a small, fixed-size table), once per session."""
-    return _cached(spark, "contract", data_dir, lambda: _read_contract(spark, data_dir))
+    """Read the ``ingest_contract`` table (a small, fixed-size table) when it is new or has changed."""
+    return _cached(spark, "ingest_contract", data_dir, lambda: contract_of(read_table(spark, data_dir, "ingest_contract")))
 
 
-def _read_contract(spark: SparkSession, data_dir: str) -> Contract:
-    rows = collect_bounded(read_table(spark, data_dir, "ingest_contract"), 10_000, "ingest_contract")
+def contract_of(table: DataFrame) -> Contract:
+    """The contract that a table of report columns declares."""
+    rows = collect_bounded(table, 10_000, "ingest_contract")
     cols = []
     for r in sorted(rows, key=lambda r: r["position"]):
         allowed = r["allowed_values"]

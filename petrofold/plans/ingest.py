@@ -106,11 +106,12 @@ def file_gate(clean: DataFrame, contract: Contract, strict: bool = False) -> Dat
     equal) occurs more than once in the whole input; in strict mode
     ``repeated_key_rows`` counts rows whose key repeats within the file and
     such a file is rejected too. ``whole_<col>`` tells whether the file's
-    values of each numeric column are all whole numbers, so that the raw
-    table's types follow from this small report without another pass.
+    values of each numeric column are all whole numbers that a bigint can
+    hold, so that the raw table's types follow from this small report without another pass.
     """
     key = contract.key
     numeric = contract.numeric
+    whole = whole_number_flags(numeric)
     per_key = (
         clean.withColumns(violation_flags(contract))
         .groupBy("source_file", *key)
@@ -118,7 +119,7 @@ def file_gate(clean: DataFrame, contract: Contract, strict: bool = False) -> Dat
             F.count(F.lit(1)).alias("_n"),
             F.sum("_null_key").alias("_null_key"),
             F.sum("_negative").alias("_negative"),
-            *[F.bool_and((F.col(c) % 1) == 0).alias(f"_whole_{c}") for c in numeric],
+            *[whole[c].alias(f"_whole_{c}") for c in numeric],
         )
     )
     if strict:
@@ -248,14 +249,18 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrow_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per numeric column: non-null count, whole-only flag, chosen type."""
+    """Per numeric column: non-null count, whole-only flag, chosen type.
+
+    A column of whole numbers stays double where one is too large for a bigint.
+    """
     contract = load_contract(spark, data_dir)
     clean = clean_filings(spark, data_dir)
     cols = contract.numeric
     flags = whole_number_flags(cols)
     row = clean.agg(
         *[F.count(c).alias(f"n_{c}") for c in cols],
-        *[flags[c].alias(f"w_{c}") for c in cols],
+        *[F.bool_and(F.col(c) % 1 == 0).alias(f"w_{c}") for c in cols],
+        *[flags[c].alias(f"fits_{c}") for c in cols],
     )
     stacked = F.explode(
         F.array(
@@ -264,14 +269,13 @@ def narrow_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(c).alias("column_name"),
                     F.col(f"n_{c}").alias("non_null"),
                     F.coalesce(F.col(f"w_{c}"), F.lit(True)).alias("whole_only"),
+                    F.when(F.coalesce(F.col(f"fits_{c}"), F.lit(True)), "bigint").otherwise("double").alias("chosen_type"),
                 )
                 for c in cols
             ]
         )
     )
-    return row.select(stacked.alias("s")).select("s.*").withColumn(
-        "chosen_type", F.when(F.col("whole_only"), F.lit("bigint")).otherwise(F.lit("double"))
-    )
+    return row.select(stacked.alias("s")).select("s.*")
 
 
 def duplicate_key_filings(spark: SparkSession, data_dir: str) -> DataFrame:

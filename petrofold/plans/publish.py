@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +26,40 @@ from petrofold.plans.marts import (
     fact_rows,
 )
 from petrofold.plans.ingest import accepted_filings
-from petrofold.plans.published import is_current, mark_building, mark_published
+from petrofold.plans.published import input_signature, is_current, mark_building, mark_published
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv, read_csv_export
-from petrofold.sources.tables import overwrite_table
+from petrofold.sources.tables import overwrite_counted, overwrite_table
 
 log = logging.getLogger(__name__)
 
 
-def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """Build and publish every relation in dependency order; return scans of them.
+def publish_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Build and publish every relation in dependency order; return scans of them and the rows written.
 
     Each relation is written once and the next one reads the written table,
     so no lineage is recomputed. The code tables are published before the
     well dimension that looks labels up in them.
     """
-    def path(name: str) -> str:
-        return work_path(spark, data_dir, "marts", name)
+    out: dict[str, DataFrame] = {}
+    rows: dict[str, int] = {}
+
+    def publish(relation: str, df: DataFrame, folder: str | None = None) -> None:
+        out[relation], rows[relation] = overwrite_counted(df, work_path(spark, data_dir, "marts", folder or relation))
 
+    signature = input_signature(spark, data_dir)
     mark_building(spark, data_dir)
     status, types = code_tables(spark, data_dir)
-    out: dict[str, DataFrame] = {}
-    out["stage_filings"] = overwrite_table(conform_staging(accepted_filings(spark, data_dir)), path("stage_filings"))
-    out["dedup_well_years"] = overwrite_table(dedup_rows(out["stage_filings"]), path("dedup_well_years"))
-    out["status_codes"] = overwrite_table(status, path("status_codes"))
-    out["type_codes"] = overwrite_table(types, path("type_codes"))
+    publish("stage_filings", conform_staging(accepted_filings(spark, data_dir)))
+    publish("dedup_well_years", dedup_rows(out["stage_filings"]))
+    publish("status_codes", status)
+    publish("type_codes", types)
     wy = out["dedup_well_years"]
-    out["build_dim_well"] = overwrite_table(dim_well_rows(wy, out["status_codes"], out["type_codes"]), path("dim_well"))
-    out["build_dim_year"] = overwrite_table(dim_year_rows(wy, as_of), path("dim_year"))
-    out["build_fct_annual_production"] = overwrite_table(fact_rows(wy), path("fct_annual_production"))
-    mark_published(spark, data_dir)
-    return out
+    publish("build_dim_well", dim_well_rows(wy, out["status_codes"], out["type_codes"]), "dim_well")
+    publish("build_dim_year", dim_year_rows(wy, as_of), "dim_year")
+    publish("build_fct_annual_production", fact_rows(wy), "fct_annual_production")
+    mark_published(spark, data_dir, signature)
+    return out, rows
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, fail_on_error: bool = False) -> DataFrame:
@@ -66,7 +70,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     A scheduled job sets ``fail_on_error``: it then raises ``CheckFailed``
     after every check has been evaluated and logged. The writes stay.
     """
-    rel = publish_marts(spark, data_dir, as_of)
+    rel, written = publish_marts(spark, data_dir, as_of)
     results = evaluate_suite(rel, load_checks(spark, data_dir), as_of=as_of)
     results = overwrite_table(results, work_path(spark, data_dir, "marts", "check_results"))
     failed = results.where(F.col("status") != "pass").collect()
@@ -74,14 +78,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
         log.warning("check %s %s.%s %s: %s failures (%s)", r.check_id, r.relation, r.column_name, r.check_type, r.failures, r.status)
     errors = [r for r in failed if r.status == "fail"]
     failed_checks = Counter(r.relation for r in errors)
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count", F.lit(failed_checks[name]).cast("long").alias("failed_checks"))
-        for name, df in rel.items()
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    counts = overwrite_table(counts, work_path(spark, data_dir, "marts", "refresh_counts"))
+    counts = spark.createDataFrame([(name, n, failed_checks[name]) for name, n in written.items()], "relation string, row_count long, failed_checks long")
     if errors and fail_on_error:
         raise CheckFailed(f"{len(errors)} error-severity checks failed: {[r.check_id for r in errors]}")
     return counts
@@ -143,16 +140,20 @@ def _complete_snapshots(spark: SparkSession, path: str) -> list[str]:
     return [copy for _, copy in sorted(found, reverse=True)]
 
 
-def read_with_snapshot(spark: SparkSession, table_path: str, snapshot_path: str, schema: T.StructType) -> DataFrame:
+def read_with_snapshot(
+    spark: SparkSession, table_path: str, snapshot_path: str, schema: T.StructType, prepare: Callable[[], None] = lambda: None
+) -> DataFrame:
     """Read a published relation and refresh its CSV snapshot; on failure read the snapshot.
 
     Two copies take turns: the older one is replaced while the newer one stays
     as it is, so a read that fails half-way never costs the last good snapshot.
     The snapshot is read back with the relation's schema, so text keeps its
-    leading zeros and years stay integers.
+    leading zeros and years stay integers. ``prepare`` runs first, to bring the
+    relation up to date; its failure counts as one of the read.
     """
     copies = _complete_snapshots(spark, snapshot_path)
     try:
+        prepare()
         df = spark.read.schema(schema).parquet(table_path)
         df.limit(1).collect()
         df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -168,10 +169,14 @@ def read_with_snapshot(spark: SparkSession, table_path: str, snapshot_path: str,
 def read_marts_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published well-years, with a CSV snapshot kept as a fallback.
 
-    Marts built from other inputs than today's are rebuilt first.
+    Marts built from other inputs than today's are rebuilt first. Whatever
+    fails on the way, the last good snapshot is returned.
     """
     table = work_path(spark, data_dir, "marts", "dedup_well_years")
     snapshot = work_path(spark, data_dir, "eda", "dedup_well_years_snapshot")
-    if not is_current(spark, data_dir):
-        overwrite_table(dedup_rows(conform_staging(accepted_filings(spark, data_dir))), table)
-    return read_with_snapshot(spark, table, snapshot, WELL_YEAR_SCHEMA)
+
+    def rebuild_if_stale() -> None:
+        if not is_current(spark, data_dir):
+            overwrite_table(dedup_rows(conform_staging(accepted_filings(spark, data_dir))), table)
+
+    return read_with_snapshot(spark, table, snapshot, WELL_YEAR_SCHEMA, rebuild_if_stale)

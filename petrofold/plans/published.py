@@ -69,8 +69,9 @@ def mark_building(spark: SparkSession, data_dir: str) -> None:
     _write_stamp(spark, data_dir, "building")
 
 
-def mark_published(spark: SparkSession, data_dir: str) -> None:
-    _write_stamp(spark, data_dir, input_signature(spark, data_dir))
+def mark_published(spark: SparkSession, data_dir: str, signature: str) -> None:
+    """Stamp the marts with the signature that the inputs had before the first of them was read."""
+    _write_stamp(spark, data_dir, signature)
 
 
 def is_current(spark: SparkSession, data_dir: str) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,15 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if fs.getFileStatus(place).isDirectory() else "file"
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple:
+    """Path, length and modification time of a small table's files, to notice a change without reading it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(place):
+        return ()
+    return tuple((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(place))
+
+
 CODE_TABLE_SCHEMAS = {
     "status_codes": T.StructType(
         [T.StructField("status_code", T.StringType()), T.StructField("status_desc", T.StringType())]
@@ -41,18 +50,25 @@ def read_code_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return a scan of it.
+def overwrite_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Replace the Parquet table at ``path`` with ``df``; return a scan of it and the rows written.
 
     A rerun replaces the table rather than appending, so reloads are
     idempotent. The returned DataFrame reads the written files, which cuts
-    the lineage of everything computed before.
+    the lineage of everything computed before. The rows are counted while
+    they are written, so the count costs no second pass.
     """
-    writer = df.write.mode("overwrite")
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns), seen.get["rows"]
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """``overwrite_counted`` where only the scan of the written table is wanted."""
+    return overwrite_counted(df, path, partition_by)[0]
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:

@@ -61,3 +61,21 @@ def test_gates(spark, df):
 def test_sorted_preview_tail(spark, df):
     assert [r.k for r in sorted_preview(df, ["k"], 2, tail=True).collect()] == [3, 3]
     assert [r.k for r in sorted_preview(df, ["k"], 2).collect()] == [1, 2]
+
+
+def test_own_rules_as_conditions_and_as_queries(spark):
+    from pyspark.sql import functions as F
+
+    from petrofold.operators.quality import CustomCheck, evaluate_custom
+
+    relations = {
+        "a": spark.createDataFrame([(1, 5), (2, None), (3, -1)], "id int, v int"),
+        "b": spark.createDataFrame([(1,), (9,)], "id int"),
+    }
+    checks = [
+        CustomCheck("positive", "a", "error", F.col("v") < 0),
+        CustomCheck("small", "a", "warn", F.col("v") > 100),
+        CustomCheck("known", "b", "warn", lambda r: r["b"].join(r["a"], "id", "left_anti")),
+    ]
+    found = {r.check_name: (r.relation, r.failures, r.status) for r in evaluate_custom(relations, checks).collect()}
+    assert found == {"positive": ("a", 1, "fail"), "small": ("a", 0, "pass"), "known": ("b", 1, "warn")}
