@@ -1,4 +1,4 @@
-"""Exact quantiles with linear interpolation, computed without one big group.
+"""Exact quantiles and histograms from one sorted table, computed without one big group.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
 final task. Here the distinct values (with their counts) are range-
@@ -12,6 +12,9 @@ partitions:
    table), which gives every distinct value its global rank interval;
 4. look up the two order statistics around position q * (n - 1) for each
    requested q with a broadcast of the (small, size-checked) target list.
+
+``value_ranks`` does steps 1 to 3 once; quantiles, bins and moments all follow
+from its distinct values, which are far fewer than the rows.
 """
 
 from __future__ import annotations
@@ -25,11 +28,11 @@ from petrofold.operators.lookup import broadcast_if_small
 from petrofold.session import ensure_checkpoint_dir
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
-    """(keys..., q, value): the q-quantile of ``value`` per group, NULLs ignored.
+def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct non-null ``value`` of a group with the ranks that its rows take.
 
-    Matches linear interpolation between the order statistics at positions
-    floor and ceil of q * (n - 1), counted from 0 (pandas' default).
+    Columns: keys, value, _start (rows before it), _end (those and its own)
+    and _n (rows of the group).
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -46,10 +49,24 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     offsets = per_part.select("_pid", *keys, F.coalesce(before, F.lit(0)).alias("_off"), F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"))
     off = broadcast_if_small(offsets.select("_pid", *[F.col(k).alias(f"_o_{k}") for k in keys], "_off", "_n").withColumnRenamed("_pid", "_opid"))
     on = [F.col("_pid") == F.col("_opid")] + [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys]
-    ranks = local.join(off, on).select(
+    return local.join(off, on).select(
         *keys, value, (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_cum")).alias("_end"), "_n"
     )
-    totals = offsets.select(*keys, "_n").distinct()
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """``ranked_quantiles`` of rows that were not ranked before."""
+    return ranked_quantiles(value_ranks(df, keys, value), keys, value, qs)
+
+
+def ranked_quantiles(ranks: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """(keys..., q, value): the q-quantile of ``value`` per group, NULLs ignored.
+
+    Matches linear interpolation between the order statistics at positions
+    floor and ceil of q * (n - 1), counted from 0 (pandas' default).
+    """
+    keys = list(keys)
+    totals = ranks.where(F.col("_start") == 0).select(*keys, "_n")
     pos = F.col("q") * (F.col("_n") - 1)
     targets = totals.select(*keys, "_n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")).select(
         *keys, "q", pos.alias("_pos"), F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi")

@@ -12,6 +12,7 @@ from petrofold.plans.ingest import FILE_COLUMNS, accepted_filings, clean_filings
 from petrofold.plans.marts import stage_filings
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv_partitioned
+from petrofold.sources.named_files import can_name_files, write_named_csv
 from petrofold.sources.tables import read_table
 
 WELL = "api_well_number"
@@ -119,13 +120,17 @@ def conflicting_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFra
 def sample_filings_head(spark: SparkSession, data_dir: str, n: int = 2000, save: bool = True) -> DataFrame:
     """The first ``n`` data lines of every delivered file, untouched text, repeats once.
 
-    With ``save`` each file's sample is written as a headered CSV export
-    named ``<file>_sample<n>.csv`` below the job's folder.
+    With ``save`` each file's sample is written as one headered CSV file
+    named ``<file>_sample<n>.csv`` below the job's folder. In a store that only
+    Spark's own writers reach, it is a folder ``sample=<that name>`` instead.
     """
     raw = read_table(spark, data_dir, "well_filings")
     head = raw.where(F.col("line_no").between(2, n + 1)).distinct()
     if save:
         root = work_path(spark, data_dir, "samples")
         out = head.withColumn("sample", F.concat(F.col("source_file"), F.lit(f"_sample{n}.csv")))
-        export_csv_partitioned(out, root, "sample", ["line_no"])
+        if can_name_files(root):
+            write_named_csv(out, root, "sample", ["line_no"])
+        else:
+            export_csv_partitioned(out, root, "sample", ["line_no"])
     return head

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrofold.operators import profiling
 from petrofold.plans.contract import load_contract, load_null_tokens
-from petrofold.plans.marts import WELL_YEAR_COLUMNS, current_well_years
+from petrofold.plans.marts import WELL_YEAR_COLUMNS, current_well_years, dedup_well_years
+from petrofold.plans.published import is_current
+from petrofold.session import work_path
 from petrofold.sources.tables import read_table
 
 NUMERIC = ["reporting_year", "months_in_production", "oil_produced_bbl", "gas_produced_mcf", "water_produced_bbl", "records_aggregated"]
@@ -37,8 +39,10 @@ def null_counts_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missingness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of NULLs per well-year column, highest first."""
-    return profiling.missingness(current_well_years(spark, data_dir), WELL_YEAR_COLUMNS)
+    """Share of NULLs per well-year column, highest first; from file statistics where the marts are published."""
+    if is_current(spark, data_dir):
+        return profiling.table_missingness(spark, work_path(spark, data_dir, "marts", "dedup_well_years"), WELL_YEAR_COLUMNS)
+    return profiling.missingness(dedup_well_years(spark, data_dir), WELL_YEAR_COLUMNS)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from petrofold.plans.marts import (
     WELL_YEAR_COLUMNS,
     WELL_YEAR_SCHEMA,
     code_tables,
+    current_well_years,
     conform_staging,
     dedup_rows,
     dim_well_rows,
@@ -28,6 +29,7 @@ from petrofold.plans.marts import (
 from petrofold.plans.ingest import accepted_filings
 from petrofold.plans.published import input_signature, is_current, mark_building, mark_published
 from petrofold.session import work_path
+from petrofold.sources.clustering import write_clustered
 from petrofold.sources.export import export_csv, read_csv_export
 from petrofold.sources.tables import overwrite_counted, overwrite_table
 
@@ -98,6 +100,21 @@ def write_fct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy(F.col("reporting_year").cast("long").alias("reporting_year")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def write_fct_clustered(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
+    """Write the fact clustered by well and year, so that a filter on either skips most files.
+
+    Returns what each file spans: file, rows, first_well, last_well,
+    first_year, last_year.
+    """
+    fact = fact_rows(current_well_years(spark, data_dir))
+    order = {"api_well_number": F.col("api_well_number").try_cast("double"), "reporting_year": F.col("reporting_year")}
+    table = write_clustered(fact, work_path(spark, data_dir, "marts", "fct_clustered"), order, files)
+    return table.groupBy(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[f(c).alias(n) for c, n in (("api_well_number", "well"), ("reporting_year", "year")) for f, n in ((F.min, f"first_{n}"), (F.max, f"last_{n}"))],
+    )
+
+
 def export_eda_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the notebook's five result tables as headered CSV exports.
 

@@ -89,20 +89,23 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     raise ValueError(f"unknown kind {kind!r}")
 
 
-def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, delimiter: str = ",", line_breaks: bool = True) -> DataFrame:
     """Read headered delimited files with every column as text.
 
     Nothing is inferred, so identifiers keep their leading zeros. Quoted
     fields may hold delimiters, doubled quotes and line breaks; a short
     row is padded with NULLs. Values are not trimmed and no text is
     treated as NULL here: null tokens are the cleaning step's business.
+
+    A file whose quoted fields may hold line breaks is read by one task. With
+    ``line_breaks=False`` each line is a record, and large files are split.
     """
     return (
         spark.read.option("header", "true")
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("mode", "PERMISSIVE")
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")

@@ -36,3 +36,16 @@ def test_csv_gate_refuses_bad_loads(spark, sf001, tmp_path):
     (good / "g.csv").write_text(GOLDEN_CSV)
     with pytest.raises(CheckFailed):
         ingest.ingest_csv(spark, str(good), contract, tokens, str(tmp_path / "raw2"), enforce_unique=True)
+
+
+def test_large_files_without_line_breaks_are_split(spark, tmp_path):
+    from petrofold.sources.tables import read_csv_text
+
+    (tmp_path / "a.csv").write_text("x,y\n" + "".join(f'0{i},"a, b"\n' for i in range(60_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split, whole = (read_csv_text(spark, str(tmp_path / "a.csv"), line_breaks=b) for b in (False, True))
+        assert split.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        assert split.exceptAll(whole).isEmpty() and split.where("y = 'a, b' AND x LIKE '0%'").count() == 60_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -78,3 +78,26 @@ def test_exact_quantiles_with_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
     got = {r.g: r.v for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
     assert got == {None: 2.0, "a": 2.0}
+
+
+def test_one_sorted_table_gives_quartiles_and_bins(spark):
+    import numpy as np
+    import pandas as pd
+
+    from petrofold.operators import profiling
+    from petrofold.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    r = np.random.default_rng(3)
+    data = pd.DataFrame({"a": r.integers(0, 9, 500).astype(float), "b": r.normal(1e9, 1, 500), "c": [1.0] * 500})
+    df = spark.createDataFrame(data).unionByName(spark.createDataFrame([(None, None, None)], "a double, b double, c double"))
+    df = df.withColumn("none", df.a * None)
+    ranks = profiling.rank_columns(df, df.columns)
+    found = profiling.describe_ranked(ranks, df.columns).toPandas().set_index("column_name")
+    want = data.describe()
+    for c in data:
+        assert np.allclose(found.loc[c].astype(float), want[c][["count", "mean", "std", "min", "25%", "50%", "75%", "max"]], rtol=1e-9)
+    assert found.loc["none"]["count"] == 0
+    bins = profiling.histogram_ranked(ranks, 10).toPandas().sort_values("bin")
+    for c in ("a", "c"):
+        assert bins[bins.column_name == c]["count"].tolist() == np.histogram(data[c], 10)[0].tolist()
