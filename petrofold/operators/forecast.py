@@ -89,3 +89,47 @@ def exponential_decline(df: DataFrame, key: str, period: str, value: str, min_po
         F.exp(F.col("_a") + F.col("_s") * F.col("_x0")).alias("qi"),
         (-F.col("_s")).alias("decline_rate"),
     )
+
+
+METHODS = ("naive", "moving_average", "decline")
+
+
+def best_method(df: DataFrame, key: str, period: str, value: str, k: int = 3, min_points: int = 3, same: float = 1e-6) -> DataFrame:
+    """Choose for each key the method that forecast its own past best, and forecast its next period.
+
+    Every observation with ``min_points`` earlier ones is forecast from those
+    alone, by its last value, by the mean of its last ``k``, and by a log-linear
+    decline (the last value where fewer than three are positive). The first
+    method whose mean absolute error is within ``same`` of the least wins. A row
+    for the next period joins the observations, so that one pass of windows
+    gives the tests and the forecast.
+
+    Returns the key, method, backtests, mae, forecast_period, forecast_value.
+    """
+    ahead = df.groupBy(key).agg((F.max(period) + 1).alias(period), F.lit(None).cast("double").alias(value))
+    rows = df.select(key, period, F.col(value).cast("double").alias(value), F.lit(False).alias("_ahead")).unionByName(ahead.withColumn("_ahead", F.lit(True)))
+    x, y = F.when(F.col(value) > 0, F.col(period).cast("double")), F.when(F.col(value) > 0, F.ln(value))
+    by_time = Window.partitionBy(key).orderBy(period)
+    earlier, latest = by_time.rowsBetween(Window.unboundedPreceding, -1), by_time.rowsBetween(-k, -1)
+    # A fitted line passes through the means, which keeps large period numbers exact.
+    line = F.avg(y).over(earlier) + F.regr_slope(y, x).over(earlier) * (F.col(period) - F.avg(x).over(earlier))
+    last = F.lag(value).over(by_time)
+    tried = rows.select(
+        key, period, value, "_ahead", F.count(value).over(earlier).alias("_known"),
+        last.alias("naive"), F.avg(value).over(latest).alias("moving_average"),
+        F.when(F.count(y).over(earlier) >= 3, F.exp(line)).otherwise(last).alias("decline"),
+    )
+    tested = ~F.col("_ahead") & (F.col("_known") >= min_points)
+    per_key = tried.groupBy(key).agg(
+        F.count_if(tested).alias("backtests"), F.max(period).alias("forecast_period"),
+        *[F.avg(F.when(tested, F.abs(F.col(m) - F.col(value)))).alias(f"_error_{m}") for m in METHODS],
+        *[F.max(F.when(F.col("_ahead"), F.col(m))).alias(f"_next_{m}") for m in METHODS],
+    )
+    least = F.least(*[F.col(f"_error_{m}") for m in METHODS])
+    chosen = F.coalesce(*[F.when(F.col(f"_error_{m}") <= least + same, m) for m in METHODS], F.lit("naive"))
+    of_chosen = lambda prefix: F.coalesce(*[F.when(F.col("method") == m, F.col(prefix + m)) for m in METHODS])
+    error = of_chosen("_error_")
+    return per_key.withColumn("method", chosen).select(
+        key, "method", "backtests", F.when(error < same, 0.0).otherwise(error).alias("mae"),
+        F.col("forecast_period").cast("long").alias("forecast_period"), of_chosen("_next_").alias("forecast_value"),
+    )

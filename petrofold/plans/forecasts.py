@@ -31,3 +31,9 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def decline_rate_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential decline rate per well from a log-linear fit of its positive oil."""
     return forecast.exponential_decline(well_years(spark, data_dir), WELL, YEAR, OIL, min_points=3)
+
+
+def best_forecast_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's oil of every well, by the method that did best on the well's own past."""
+    found = forecast.best_method(well_years(spark, data_dir), WELL, YEAR, OIL)
+    return found.withColumnsRenamed({"forecast_period": "forecast_year", "forecast_value": "forecast_oil"})
