@@ -80,8 +80,9 @@ def near_copies(
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of their word n-grams of ``similarity`` or more.
 
-    Candidates come from a forest of sorted MinHash prefixes, shortened until
-    pairs at the threshold are met with the target ``recall``. Groups of
+    Candidates share a prefix of MinHashes in one of several trees. All prefixes
+    have one length, worked out beforehand so that pairs at the threshold are
+    met with the target ``recall``. Groups of
     candidates are then compared in full, large ones block by block, so each
     link is exact and no list of pairs is ever written.
 

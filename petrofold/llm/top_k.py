@@ -67,7 +67,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     the greatest vector counts. Vectors are compared with those of their own
     length. A query with fewer than k others gets all of them.
 
-    Rows are dealt by id range into lanes of some blocks; each group of
+    Rows are dealt by a hash of the id into lanes of some blocks; each group of
     queries visits each lane and brings back at most k rows per query.
     """
     number = F.col(vector_col).cast("array<double>")

@@ -32,9 +32,12 @@ def places(text: str | None) -> np.ndarray:
 
 
 class Ftrl:
-    """Follow-the-regularised-leader for logistic loss (McMahan et al. 2013)."""
+    """Follow-the-regularised-leader for logistic loss (McMahan et al. 2013).
 
-    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 12.0, l2: float = 0.1):
+    The default rate and penalty made the fewest errors in cross-validation.
+    """
+
+    def __init__(self, alpha: float = 0.25, beta: float = 1.0, l1: float = 24.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(1 << BITS), np.zeros(1 << BITS)
         self.bias = 0.0
