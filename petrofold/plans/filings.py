@@ -62,16 +62,21 @@ def restated_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files holding rows delivered more than once, and the volumes counted too often.
+def folded_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned report rows, those delivered more than once folded into one with their number ``_n``.
 
-    Equal rows are folded into one with their number before anything is
-    cleaned; the file gate gives the same answer on the folded rows.
+    Rows are compared as delivered, before anything is cleaned, whenever they
+    arrived. The file gate gives the same answer on the folded rows.
     """
     contract = load_contract(spark, data_dir)
     raw = read_table(spark, data_dir, "well_filings")
     folded = raw.groupBy(*FILE_COLUMNS, *contract.names).agg(F.count(F.lit(1)).alias("_n"))
-    clean = clean_rows(folded, contract, load_null_tokens(spark, data_dir)).withColumns(violation_flags(contract))
+    return clean_rows(folded, contract, load_null_tokens(spark, data_dir))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files holding rows delivered more than once, and the volumes counted too often."""
+    clean = folded_filings(spark, data_dir).withColumns(violation_flags(load_contract(spark, data_dir)))
     volumes = {"extra_oil": "oil_produced_bbl", "extra_gas": "gas_produced_mcf", "extra_water": "water_produced_bbl"}
     per_file = clean.groupBy("source_file").agg(
         F.sum("_n").alias("rows"),
