@@ -1,11 +1,13 @@
-"""Production by place: map cells from the reported well locations."""
+"""Wells by place: map cells and distances from the reported well locations."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrofold.operators.nearest import nearest_neighbours
 from petrofold.plans.marts import current_dim_well
+from petrofold.session import ensure_checkpoint_dir
 
 _NUMBER = r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 # 'POINT (longitude latitude)' and '(latitude, longitude)'; \s takes in all Unicode white space.
@@ -25,14 +27,17 @@ def _tenths(degrees: Column, limit: int) -> Column:
     return F.when(inside, F.when(degrees.startswith("-"), -tenths - more).otherwise(tenths)).cast("int")
 
 
-def map_cells(wells: DataFrame) -> DataFrame:
-    """Wells and lifetime volumes per cell of 0.1 degrees; wells without a location share one row."""
+def _as_written() -> tuple[Column, Column]:
+    """Latitude and longitude as the report gives them, NULL for text of any other form."""
     place = F.col("new_georeferenced_column")
     found = lambda pattern, group: F.nullif(F.regexp_extract(place, pattern, group), F.lit(""))
-    located = wells.withColumns({
-        "_lat": _tenths(F.coalesce(found(POINT, 2), found(PAIR, 1)), 90),
-        "_lon": _tenths(F.coalesce(found(POINT, 1), found(PAIR, 2)), 180),
-    })
+    return F.coalesce(found(POINT, 2), found(PAIR, 1)), F.coalesce(found(POINT, 1), found(PAIR, 2))
+
+
+def map_cells(wells: DataFrame) -> DataFrame:
+    """Wells and lifetime volumes per cell of 0.1 degrees; wells without a location share one row."""
+    lat, lon = _as_written()
+    located = wells.withColumns({"_lat": _tenths(lat, 90), "_lon": _tenths(lon, 180)})
     known = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     return located.groupBy(F.when(known, F.col("_lat")).alias("cell_lat"), F.when(known, F.col("_lon")).alias("cell_lon")).agg(
         F.count(F.lit(1)).alias("wells"),
@@ -45,3 +50,17 @@ def map_cells(wells: DataFrame) -> DataFrame:
 def production_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map layer over the well dimension."""
     return map_cells(current_dim_well(spark, data_dir))
+
+
+def spacing(wells: DataFrame) -> DataFrame:
+    """Each located well's nearest other well and the distance; wells without a location take no part."""
+    lat, lon = _as_written()
+    located = wells.where(_tenths(lat, 90).isNotNull() & _tenths(lon, 180).isNotNull())
+    points = located.select("api_well_number", lat.cast("double").alias("lat"), lon.cast("double").alias("lon"))
+    return nearest_neighbours(points, "api_well_number").toDF("api_well_number", "latitude", "longitude", "nearest_well", "distance_km")
+
+
+def well_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How densely an area is drilled: the distance from every well to the next one."""
+    ensure_checkpoint_dir(spark)
+    return spacing(current_dim_well(spark, data_dir))
