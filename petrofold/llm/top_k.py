@@ -26,15 +26,39 @@ def _multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(float) @ b.astype(float).T).astype(np.int64) if most < 2**52 else a.astype(object) @ b.astype(object).T
 
 
+def similar_together(vectors: np.ndarray, size: int) -> np.ndarray:
+    """An order of the rows in which each stretch of ``size`` holds similar vectors.
+
+    The rows are halved along the direction in which they differ most, then
+    each half again. Blocks cut from this order span little in every component,
+    so their bounds are close to the scores they hold.
+    """
+    at = vectors.astype(float)
+
+    def halved(rows: np.ndarray) -> list[np.ndarray]:
+        if len(rows) <= size:
+            return [rows]
+        apart = at[rows] - at[rows].mean(axis=0)
+        apart /= np.abs(apart).max(initial=0) or 1.0
+        direction = apart[np.argmax((apart**2).sum(axis=1))]
+        for _ in range(4):
+            direction = apart.T @ (apart @ direction)
+            direction /= np.abs(direction).max(initial=0) or 1.0
+        along = rows[np.argsort(apart @ direction, kind="stable")]
+        middle = -(-len(rows) // size) // 2 * size  # whole blocks on the left
+        return halved(along[:middle]) + halved(along[middle:])
+
+    return np.concatenate(halved(np.arange(len(at))))
+
+
 def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The k best rows of one lane for each query, scoring no block that cannot hold one.
 
-    A block's bound for a query is the sum over the components of the largest
+    Blocks are cut from the rows as they come, best in an order that keeps
+    similar ones together. A block's bound for a query is the sum over the components of the largest
     product any of its rows can reach. Each query takes the blocks from the
     highest bound down and stops when the bound falls below its kth score.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
     blocks = [slice(a, a + BLOCK_ROWS) for a in range(0, len(ids), BLOCK_ROWS)]
     high, low = (np.stack([f(vectors[b], axis=0) for b in blocks]) for f in (np.max, np.min))
     bounds = _multiply(np.maximum(queries, 0), high) + _multiply(np.minimum(queries, 0), low)
@@ -68,7 +92,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     length. A query with fewer than k others gets all of them.
 
     Rows are dealt by a hash of the id into lanes of some blocks; each group of
-    queries visits each lane and brings back at most k rows per query.
+    queries visits each lane and brings back at most k rows per query. Blocks of
+    a lane hold similar vectors, so that a query skips those of other clusters.
+    Vectors without any clusters leave nothing to skip.
     """
     number = F.col(vector_col).cast("array<double>")
     usable = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -90,6 +116,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
         if asked.empty or lane.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         ids, matrix = lane["id"].to_numpy(), _matrix(lane["v"])
+        order = similar_together(matrix, BLOCK_ROWS)
+        ids, matrix = ids[order], matrix[order]
         parts = [asked.iloc[a : a + QUERY_ROWS] for a in range(0, len(asked), QUERY_ROWS)]
         return pd.concat([search_blocks(p["id"].to_numpy(), _matrix(p["v"]), ids, matrix, k) for p in parts])
 

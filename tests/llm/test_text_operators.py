@@ -200,6 +200,24 @@ def test_top_k(spark):
     assert got == sorted(plain.top_k(usable, lambda i: i % 50 == 0), key=str)
 
 
+def test_clustered_vectors_skip_most_products(monkeypatch):
+    """Each query of 40 made-up clusters scores only the blocks near its own, and still finds the best rows."""
+    r = np.random.default_rng(2)
+    centres = r.integers(-200, 200, (40, 32))
+    vectors = centres[r.permutation(np.arange(4000) % 40)] + r.integers(-8, 9, (4000, 32))
+    done, multiply = [], top_k._multiply
+    monkeypatch.setattr(top_k, "_multiply", lambda a, b: done.append(len(a) * len(b)) or multiply(a, b))
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", 100)
+    order, asked = top_k.similar_together(vectors, 100), np.arange(0, 4000, 50)
+    assert sorted(order) == list(range(4000))
+    found = top_k.search_blocks(asked, vectors[asked], order, vectors[order], 5)
+    assert sum(done) < 0.25 * len(asked) * len(vectors)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -(10**15)
+    best = np.lexsort((np.broadcast_to(np.arange(4000), scores.shape), -scores), axis=1)[:, :5]
+    assert found["vec_id"].tolist() == best.ravel().tolist()
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Invented texts; those holding one of two made-up rude words are toxic."""
     r = random.Random(5)
