@@ -23,7 +23,7 @@ from petrofold.plans.marts import (
     fact_rows,
 )
 from petrofold.session import work_path
-from petrofold.sources.export import export_csv
+from petrofold.sources.export import export_csv, read_csv_export
 
 WELL = "api_well_number"
 YEAR = "reporting_year"
@@ -78,8 +78,9 @@ def top_wells(dd: DataFrame, n: int = 20) -> DataFrame:
 def top_wells_by_lifetime_oil(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` wells with the most oil over all years, exported as ``top20_wells_oil``."""
     top = top_wells(current_well_years(spark, data_dir), n)
-    export_csv(top, work_path(spark, data_dir, "eda", "top20_wells_oil"))
-    return top
+    path = work_path(spark, data_dir, "eda", "top20_wells_oil")
+    export_csv(top, path)
+    return read_csv_export(spark, path, top.schema).orderBy(F.desc("oil_produced_bbl"), WELL)
 
 
 def oil_change(dd: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Model-based forecasts: decline curves, a trend model and a cross-well learner.
 
 * ``fit_hyperbolic_decline`` fits q(t) = qi / (1 + b * di * t) ** (1 / b)
-  per well with ``applyInPandas``; a well has one row per reporting year,
-  so each group is a few dozen points and the fit is a small NumPy grid
-  search with a closed-form qi.
+  per well; a well has one volume per reporting year, so its series is one
+  row of a few dozen points, and each Arrow batch fits thousands of wells by
+  a small NumPy grid search with a closed-form qi.
 * ``forecast_trend_model_yearly`` fits a piecewise-linear trend with
   changepoints (ridge-penalised slope changes) to the annual total-oil
   series. The series has one row per year, bounded by the calendar, not by
@@ -16,6 +16,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,33 +34,30 @@ _D_GRID = np.geomspace(0.005, 5.0, 60)
 HYPERBOLIC_SCHEMA = "api_well_number string, points int, qi double, di double, b double, rmse_log double"
 
 
-def _fit_hyperbolic(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(YEAR)
-    t = (pdf[YEAR] - pdf[YEAR].iloc[0]).to_numpy(dtype=float)
-    y = np.log(pdf[OIL].to_numpy(dtype=float))
+def _fit_hyperbolic(years: np.ndarray, volumes: np.ndarray) -> tuple[float, float, float, float]:
+    """qi, di, b and the error of the curve closest to the logarithms of the volumes."""
+    t, y = (years - years[0]).astype(float), np.log(volumes)
     b = _B_GRID[:, None, None]
     d = _D_GRID[None, :, None]
     shape = -np.log1p(b * d * t[None, None, :]) / b
     ln_qi = (y[None, None, :] - shape).mean(axis=2, keepdims=True)
     sse = ((y[None, None, :] - shape - ln_qi) ** 2).sum(axis=2)
     i, j = np.unravel_index(np.argmin(sse), sse.shape)
-    return pd.DataFrame(
-        {
-            "api_well_number": [pdf[WELL].iloc[0]],
-            "points": [len(t)],
-            "qi": [float(np.exp(ln_qi[i, j, 0]))],
-            "di": [float(_D_GRID[j])],
-            "b": [float(_B_GRID[i])],
-            "rmse_log": [float(np.sqrt(sse[i, j] / len(t)))],
-        }
-    )
+    return float(np.exp(ln_qi[i, j, 0])), float(_D_GRID[j]), float(_B_GRID[i]), float(np.sqrt(sse[i, j] / len(t)))
+
+
+def _fit_wells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for wells in batches:
+        fits = [_fit_hyperbolic(np.asarray(y), np.asarray(v, float)) for y, v in zip(wells["years"], wells["volumes"])]
+        found = pd.DataFrame(fits, columns=["qi", "di", "b", "rmse_log"], dtype=float)
+        yield found.assign(**{WELL: wells[WELL].to_numpy(), "points": [len(y) for y in wells["years"]]})
 
 
 def fit_hyperbolic_decline(spark: SparkSession, data_dir: str, min_points: int = 3) -> DataFrame:
     """Hyperbolic decline (qi, di, b) per well from its positive annual oil."""
-    wy = well_years(spark, data_dir).where(F.col(OIL) > 0).select(WELL, YEAR, OIL)
-    enough = wy.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(WELL))).where(F.col("_n") >= min_points).drop("_n")
-    return enough.groupBy(WELL).applyInPandas(_fit_hyperbolic, HYPERBOLIC_SCHEMA)
+    wy = well_years(spark, data_dir).where(F.col(OIL) > 0)
+    series = wy.groupBy(WELL).agg(F.array_sort(F.collect_list(F.struct(YEAR, OIL))).alias("points")).where(F.size("points") >= min_points)
+    return series.select(WELL, F.col(f"points.{YEAR}").alias("years"), F.col(f"points.{OIL}").alias("volumes")).mapInPandas(_fit_wells, HYPERBOLIC_SCHEMA)
 
 
 TREND_SCHEMA = "ds date, y double, yhat double, yhat_lower double, yhat_upper double, is_forecast boolean"

@@ -21,6 +21,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if fs.getFileStatus(place).isDirectory() else "file"
 
 
+def count_folders(spark: SparkSession, path: str) -> int:
+    """How many folders lie directly in ``path``, without reading any."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sum(f.isDirectory() for f in fs.listStatus(place)) if fs.exists(place) else 0
+
+
 def file_stamp(spark: SparkSession, path: str) -> tuple:
     """Path, length and modification time of a small table's files, to notice a change without reading it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -69,6 +69,19 @@ def test_compaction(spark, data_dir):
     assert rows(store.table(spark)) == expected
 
 
+def test_a_store_compacts_itself(spark, data_dir, tmp_path):
+    store = incremental.WellYearStore(str(tmp_path / "store"), buckets=2, compact_after=3)
+    staged = marts.stage_filings(spark, data_dir).selectExpr("*", "'d.csv' AS source_file")
+    none = spark.createDataFrame([], "source_file string")
+    done = []
+    for batch in range(4):
+        store.apply(staged, none, str(batch))
+        done.append(store.compactions)
+    assert done == [0, 0, 1, 1]
+    assert {r.records_aggregated for r in store.table(spark).collect()} == {12, 8}  # four times three and two reports
+    assert store.apply(staged, none, "2") == []
+
+
 def test_failed_compaction_leaves_the_store(spark, data_dir, monkeypatch):
     incremental.compact_well_year_store(spark, data_dir)
     store = incremental.WellYearStore(work_path(spark, data_dir, "compacted"))

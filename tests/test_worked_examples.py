@@ -1,11 +1,12 @@
 """Jobs over the small invented report table, against rows worked out by hand."""
 
 import datetime as dt
+import math
 
 import pandas as pd
 import pytest
 
-from petrofold.plans import analysis, attributes, filings, forecasts, ingest, publish
+from petrofold.plans import analysis, attributes, filings, forecasts, ingest, marts, publish
 from tests.fixtures import golden_rows, write_tables
 
 A, B, C, D = "31000000010000", "31000000020000", "31000000030000", "31000000040000"
@@ -18,7 +19,11 @@ def data_dir(spark, sf001):
     return out
 
 
+ARRIVED = dt.datetime(2013, 3, 1)
 EXPECTED = {
+    # Codes that the contract doesn't list.
+    ingest.check_allowed_sets: {("well_status_code", "ZZ", 1), ("well_status_code", "SI", 1), ("well_status_code", "TA", 1)},
+    filings.late_arrivals_by_year: {(2009, 3, 1, 3, ARRIVED), (2010, 6, 1, 6, ARRIVED), (2012, 2, 1, 0, ARRIVED)},
     forecasts.forecast_naive: {(A, 2013, 300), (B, 2011, 20), (C, 2011, 0), (D, 2013, 0)},
     forecasts.forecast_moving_average: {(A, 2013, 175, 3), (B, 2011, 10, 2), (C, 2011, 0, 1), (D, 2013, 0, 2)},
     forecasts.forecast_backtest: {("naive", 0, None, None), ("moving_average", 0, None, None)},
@@ -96,3 +101,25 @@ def test_gate_and_restatements(spark, sf001):
     assert ingest.raw_table(spark, data_dir).count() == 12
     restated = [tuple(r) for r in filings.restated_well_years(spark, data_dir).collect()]
     assert restated == [(A, 2010, 2, dt.datetime(2013, 3, 1), dt.datetime(2014, 3, 1), 75.0, 80.0)]
+
+
+def test_decline_rate_of_the_only_well_with_three_producing_years(spark, data_dir):
+    # ln(oil) is ln(150), less ln 2, plus ln 2 in the years 0, 1 and 3: a slope of 3/7 ln 2.
+    (fit,) = forecasts.decline_rate_by_well(spark, data_dir).collect()
+    assert (fit.api_well_number, fit.points) == (A, 3)
+    assert fit.decline_rate == pytest.approx(-3 / 7 * math.log(2)) and fit.qi == pytest.approx(150 * 2 ** (-4 / 7))
+
+
+def test_strict_load_rejects_the_file_that_repeats_a_well_year(spark, sf001):
+    rows = golden_rows()
+    once = rows.drop_duplicates(["api_well_number", "reporting_year"]).assign(source_file="once.csv")
+    data_dir = write_tables(sf001, pd.concat([rows, once]))
+    report = {r.source_file: r.accepted for r in ingest.ingest_filings_strict(spark, data_dir).collect()}
+    assert report == {"golden_2013.csv": False, "once.csv": True}
+    assert ingest.raw_table(spark, data_dir).count() == len(once)
+
+
+def test_exports_hold_the_rows_they_report(spark, data_dir):
+    # Eight well-years of four wells in three years.
+    found = {r.export: r.rows for r in publish.export_eda_outputs(spark, data_dir).collect()}
+    assert found == {"snapshot": 8, "missingness": len(marts.WELL_YEAR_COLUMNS), "totals_by_year": 3, "top20_wells_oil": 4, "oil_yearly_series": 3}
