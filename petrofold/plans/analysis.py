@@ -20,7 +20,9 @@ from petrofold.plans.marts import (
     code_tables,
     current_dim_well,
     current_well_years,
+    dim_well_rows,
     fact_rows,
+    stored_well_years,
 )
 from petrofold.session import work_path
 from petrofold.sources.export import export_csv, read_csv_export
@@ -97,7 +99,7 @@ def oil_change_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oil_change_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """50-bin histogram of the year-over-year oil change, clipped to [-1, 1]."""
-    ch = oil_change(current_well_years(spark, data_dir)).where(F.col("decline_pct").isNotNull())
+    ch = oil_change(stored_well_years(spark, data_dir)).where(F.col("decline_pct").isNotNull())
     clipped = ch.select(clip(F.col("decline_pct"), -1.0, 1.0).alias("decline_pct"))
     return histogram(clipped, ["decline_pct"], bins).drop("column_name")
 
@@ -105,7 +107,7 @@ def oil_change_histogram(spark: SparkSession, data_dir: str, bins: int = 50) ->
 def value_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width histograms of months and the three volumes over the well-years."""
     cols = ["months_in_production", "gas_produced_mcf", "water_produced_bbl", "oil_produced_bbl"]
-    return histogram(current_well_years(spark, data_dir), cols, bins)
+    return histogram(stored_well_years(spark, data_dir), cols, bins)
 
 
 def cumulative_production_by_well(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +128,16 @@ def cumulative_production_by_well(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_wells_by_oil_in_year(spark: SparkSession, data_dir: str, year: int | None = None, n: int = 10) -> DataFrame:
     """Top ``n`` wells by oil in ``year`` (default: the latest fact year) with well attributes."""
-    fact = fact_rows(current_well_years(spark, data_dir))
+    all_years = stored_well_years(spark, data_dir)
+    fact = fact_rows(all_years)
     if year is None:
         year = fact.agg(F.max("year_sk")).first()[0]
     rank = F.row_number().over(Window.orderBy(F.desc("oil_produced_bbl"), F.asc(WELL)))
     top = fact.where(F.col("year_sk") == F.lit(year)).orderBy(F.desc("oil_produced_bbl"), F.asc(WELL)).limit(n)
     top = top.select("well_sk", WELL, YEAR, "oil_produced_bbl").withColumn("rank", rank.cast("int"))
-    wells = current_dim_well(spark, data_dir).select("well_sk", "well_name", "company_name", "county", "well_status_desc", "well_type_desc")
+    # Only the wells found need their row of the dimension.
+    wells = dim_well_rows(all_years.join(top.select(WELL), WELL, "left_semi"), *code_tables(spark, data_dir))
+    wells = wells.select("well_sk", "well_name", "company_name", "county", "well_status_desc", "well_type_desc")
     return top.join(wells, "well_sk", "left").select(
         "rank", WELL, YEAR, "oil_produced_bbl", "well_name", "company_name", "county", "well_status_desc", "well_type_desc"
     ).orderBy("rank")

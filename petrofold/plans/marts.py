@@ -21,7 +21,7 @@ from petrofold.functions.text import round_half_away
 from petrofold.operators.dedup import asc, best_of, desc, non_null_first, pick_representative
 from petrofold.operators.lookup import lookup_label
 from petrofold.plans.ingest import accepted_filings
-from petrofold.session import work_path
+from petrofold.session import ensure_checkpoint_dir, work_path
 from petrofold.sources.tables import overwrite_table, read_code_table
 
 KEY = ["api_well_number", "reporting_year"]
@@ -289,6 +289,17 @@ def current_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return table if table is not None else dedup_well_years(spark, data_dir)
 
 
+def stored_well_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-years for a job that reads them more than once: the published table, else computed once and kept."""
+    from petrofold.plans.published import published
+
+    table = published(spark, data_dir, "dedup_well_years", WELL_YEAR_SCHEMA)
+    if table is not None:
+        return table
+    ensure_checkpoint_dir(spark)
+    return dedup_well_years(spark, data_dir).checkpoint()
+
+
 def current_dim_well(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well dimension: the published table when it is current, else computed."""
     from petrofold.plans.published import published

@@ -50,14 +50,22 @@ def _fit_wells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for wells in batches:
         fits = [_fit_hyperbolic(np.asarray(y), np.asarray(v, float)) for y, v in zip(wells["years"], wells["volumes"])]
         found = pd.DataFrame(fits, columns=["qi", "di", "b", "rmse_log"], dtype=float)
-        yield found.assign(**{WELL: wells[WELL].to_numpy(), "points": [len(y) for y in wells["years"]]})
+        span = {"first_year": [y[0] for y in wells["years"]], "last_year": wells["last_year"].to_numpy()}
+        yield found.assign(**{WELL: wells[WELL].to_numpy(), "points": [len(y) for y in wells["years"]], **span})
+
+
+def _decline_fits(spark: SparkSession, data_dir: str, min_points: int) -> DataFrame:
+    """The fits with the first year that counts and the last one reported, in one pass over the well-years."""
+    producing = F.when(F.col(OIL) > 0, F.struct(YEAR, OIL))
+    series = well_years(spark, data_dir).groupBy(WELL).agg(F.array_sort(F.collect_list(producing)).alias("series"), F.max(YEAR).alias("last_year"))
+    enough = series.where(F.size("series") >= min_points)
+    columns = enough.select(WELL, "last_year", F.col(f"series.{YEAR}").alias("years"), F.col(f"series.{OIL}").alias("volumes"))
+    return columns.mapInPandas(_fit_wells, HYPERBOLIC_SCHEMA + ", first_year long, last_year long")
 
 
 def fit_hyperbolic_decline(spark: SparkSession, data_dir: str, min_points: int = 3) -> DataFrame:
     """Hyperbolic decline (qi, di, b) per well from its positive annual oil."""
-    wy = well_years(spark, data_dir).where(F.col(OIL) > 0)
-    series = wy.groupBy(WELL).agg(F.array_sort(F.collect_list(F.struct(YEAR, OIL))).alias("points")).where(F.size("points") >= min_points)
-    return series.select(WELL, F.col(f"points.{YEAR}").alias("years"), F.col(f"points.{OIL}").alias("volumes")).mapInPandas(_fit_wells, HYPERBOLIC_SCHEMA)
+    return _decline_fits(spark, data_dir, min_points).drop("first_year", "last_year")
 
 
 TREND_SCHEMA = "ds date, y double, yhat double, yhat_lower double, yhat_upper double, is_forecast boolean"
@@ -178,13 +186,9 @@ def decline_curve_forecast(spark: SparkSession, data_dir: str, horizon: int = 5,
     The fit is ``fit_hyperbolic_decline``; the projection is a built-in
     expression over an exploded year offset.
     """
-    fits = fit_hyperbolic_decline(spark, data_dir, min_points)
-    wy = well_years(spark, data_dir)
-    spans = wy.where(F.col(OIL) > 0).groupBy(WELL).agg(F.min(YEAR).alias("_t0"))
-    last = wy.groupBy(WELL).agg(F.max(YEAR).alias("_last"))
-    base = fits.join(spans, WELL).join(last, WELL)
-    steps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
-    year = F.col("_last") + F.col("_k")
-    t = (year - F.col("_t0")).cast("double")
+    fits = _decline_fits(spark, data_dir, min_points)
+    steps = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
+    year = F.col("last_year") + F.col("_k")
+    t = (year - F.col("first_year")).cast("double")
     q = F.col("qi") / F.pow(F.lit(1.0) + F.col("b") * F.col("di") * t, F.lit(1.0) / F.col("b"))
     return steps.select(WELL, year.cast("long").alias("forecast_year"), q.alias("forecast_oil"), "qi", "di", "b")
