@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, marts
+from petrofold.plans import analysis, checks, marts
 from tests.fixtures import golden_rows, write_tables
 
 
@@ -36,3 +36,10 @@ def test_type_curves_clean_the_reports_once(spark, data_dir):
     assert {(r.producing_formation, r.age, r.wells, r.median_oil) for r in curves.collect()} == {
         ("Shale", 0, 2, 85.0), ("Shale", 1, 1, 75.0), ("Shale", 3, 1, 300.0)
     }
+
+
+def test_relations_to_check_are_stored_as_columns(spark, data_dir):
+    relations = checks.built_relations(spark, data_dir)
+    for name in ("stage_filings", "dedup_well_years", "build_dim_well"):
+        files = relations[name].inputFiles()
+        assert files and all(f.endswith(".parquet") and "/stored/" in f for f in files)
