@@ -5,7 +5,8 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, checks, marts
+from petrofold.plans import analysis, checks, incremental, marts
+from petrofold.session import work_path
 from tests.fixtures import golden_rows, write_tables
 
 
@@ -43,3 +44,9 @@ def test_relations_to_check_are_stored_as_columns(spark, data_dir):
     for name in ("stage_filings", "dedup_well_years", "build_dim_well"):
         files = relations[name].inputFiles()
         assert files and all(f.endswith(".parquet") and "/stored/" in f for f in files)
+
+
+def test_few_reports_make_few_folders(spark, data_dir):
+    incremental.compact_well_year_store(spark, data_dir)
+    assert incremental.WellYearStore(work_path(spark, data_dir, "compacted")).buckets == 1
+    assert incremental.buckets_for(spark.range(12_000_000)) == 3
