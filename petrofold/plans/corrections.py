@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from petrofold.functions.keys import null_as_zero
 from petrofold.plans.contract import load_contract
 from petrofold.plans.filings import folded_filings
-from petrofold.plans.ingest import accepted_rows, file_acceptance
-from petrofold.plans.marts import KEY, MEASURES, code_tables, conform_staging, current_well_years, dim_well_rows, fact_rows
+from petrofold.plans.ingest import accepted_rows, cleaned_filings, file_acceptance
+from petrofold.plans.marts import KEY, MEASURES, code_tables, conform_staging, dim_well_rows, fact_rows, stored_well_years
 from petrofold.session import ensure_checkpoint_dir, work_path
-from petrofold.sources.tables import overwrite_table
+from petrofold.sources.tables import overwrite_table, store_once
 
 SHORT_NAMES = dict(zip(MEASURES, ("oil", "gas", "water")))
 
@@ -53,8 +53,9 @@ def single_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only totals per well-year are shuffled, so a pooled well's rows never meet in one task.
     """
-    clean = folded_filings(spark, data_dir)
-    staged = conform_staging(accepted_rows(clean, file_acceptance(clean, load_contract(spark, data_dir))), keep=["_n"])
+    # Repeats do not change which files are accepted, so the gate needs no folded rows.
+    gate = file_acceptance(cleaned_filings(spark, data_dir), load_contract(spark, data_dir))
+    staged = conform_staging(accepted_rows(folded_filings(spark, data_dir), gate), keep=["_n"])
     per_year = staged.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("records_after"), F.sum("_n").alias("_all"),
         *[F.sum(null_as_zero(F.col(m))).alias(f"{name}_after") for m, name in SHORT_NAMES.items()],
@@ -88,9 +89,9 @@ def correct_redeliveries(marts: PublishedSet, singles: DataFrame, status_codes:
     if changes.isEmpty():
         return changes
     after = {m: f"{name}_after" for m, name in SHORT_NAMES.items()} | {"records_aggregated": "records_after"}
-    corrected = well_years.join(changes, _same_key(well_years, changes), "left").select(
+    corrected = store_once(well_years.join(changes, _same_key(well_years, changes), "left").select(
         *[F.coalesce(after[c], c).alias(c) if c in after else well_years[c] for c in well_years.columns]
-    )
+    ))
     touched = changes.select("api_well_number").distinct()
     rebuilt = dim_well_rows(corrected.join(touched, "api_well_number", "left_semi"), status_codes, type_codes)
     marts.publish({
@@ -112,10 +113,9 @@ def remove_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the well-years that changed, with records and volumes before and after.
     """
-    ensure_checkpoint_dir(spark)
     marts = corrected_marts(spark, data_dir)
     status, types = code_tables(spark, data_dir)
-    well_years = current_well_years(spark, data_dir).checkpoint()
+    well_years = stored_well_years(spark, data_dir)
     marts.publish({
         "dedup_well_years": well_years,
         "build_dim_well": dim_well_rows(well_years, status, types),

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, checks, incremental, marts
+from petrofold.plans import analysis, checks, corrections, incremental, marts
 from petrofold.session import work_path
 from tests.fixtures import golden_rows, write_tables
 
@@ -50,3 +50,7 @@ def test_few_reports_make_few_folders(spark, data_dir):
     incremental.compact_well_year_store(spark, data_dir)
     assert incremental.WellYearStore(work_path(spark, data_dir, "compacted")).buckets == 1
     assert incremental.buckets_for(spark.range(12_000_000)) == 3
+
+
+def test_repeated_deliveries_are_folded_once(spark, data_dir):
+    assert plan(corrections.single_deliveries(spark, data_dir)).count("FileScan parquet") == 1
