@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, checks, corrections, incremental, marts
+from petrofold.plans import analysis, checks, corrections, incremental, marts, rules
 from petrofold.session import work_path
 from tests.fixtures import golden_rows, write_tables
 
@@ -25,7 +25,7 @@ def plan(df):
     return text.getvalue()
 
 
-@pytest.mark.parametrize("job", [marts.stage_filings])
+@pytest.mark.parametrize("job", [marts.stage_filings, rules.accepted_filings])
 def test_report_rows_are_not_shuffled_to_meet_the_accepted_files(spark, data_dir, job):
     found = plan(job(spark, data_dir))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
