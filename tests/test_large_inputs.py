@@ -25,7 +25,7 @@ def plan(df):
     return text.getvalue()
 
 
-@pytest.mark.parametrize("job", [marts.stage_filings, rules.accepted_filings])
+@pytest.mark.parametrize("job", [marts.stage_filings, rules.accepted_filings, analysis.well_attribute_drift])
 def test_report_rows_are_not_shuffled_to_meet_the_accepted_files(spark, data_dir, job):
     found = plan(job(spark, data_dir))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
@@ -54,3 +54,8 @@ def test_few_reports_make_few_folders(spark, data_dir):
 
 def test_repeated_deliveries_are_folded_once(spark, data_dir):
     assert plan(corrections.single_deliveries(spark, data_dir)).count("FileScan parquet") == 1
+
+
+def test_partial_aggregates_hold_each_attribute_once(spark):
+    partials = marts.well_year_partials(spark.createDataFrame([], marts.STAGE_SCHEMA))
+    assert [f.name for f in partials.schema["_best"].dataType if f.dataType.typeName() == "string"] == marts.ATTRS
