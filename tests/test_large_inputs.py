@@ -59,3 +59,8 @@ def test_repeated_deliveries_are_folded_once(spark, data_dir):
 def test_partial_aggregates_hold_each_attribute_once(spark):
     partials = marts.well_year_partials(spark.createDataFrame([], marts.STAGE_SCHEMA))
     assert [f.name for f in partials.schema["_best"].dataType if f.dataType.typeName() == "string"] == marts.ATTRS
+
+
+def test_well_years_read_twice_are_stored_as_columns(spark, data_dir):
+    files = marts.stored_well_years(spark, data_dir).inputFiles()
+    assert files and all(f.endswith(".parquet") and "/stored/" in f for f in files)
