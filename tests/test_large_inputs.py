@@ -25,7 +25,7 @@ def plan(df):
     return text.getvalue()
 
 
-@pytest.mark.parametrize("job", [marts.stage_filings, rules.accepted_filings, analysis.well_attribute_drift, analysis.well_operator_changes, marts.dedup_well_years])
+@pytest.mark.parametrize("job", [marts.stage_filings, rules.accepted_filings, analysis.well_attribute_drift, analysis.well_operator_changes, marts.dedup_well_years, analysis.status_transitions])
 def test_report_rows_are_not_shuffled_to_meet_the_accepted_files(spark, data_dir, job):
     found = plan(job(spark, data_dir))
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
