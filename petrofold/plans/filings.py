@@ -109,13 +109,20 @@ def operator_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-years reported more than once and whether their reports disagree."""
+    """Well-years reported more than once and whether their reports disagree.
+
+    The values of a well-year are few, so they are gathered as sets; several
+    distinct counts at once would multiply every report row instead.
+    """
+    def values(c: str) -> Column:
+        return F.size(F.collect_set(c)).cast("long")
+
     stage = stage_filings(spark, data_dir)
     per = stage.groupBy(WELL, YEAR).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("well_status_code").alias("status_values"),
-        F.count_distinct("company_name").alias("company_values"),
-        F.count_distinct("months_in_production").alias("months_values"),
+        values("well_status_code").alias("status_values"),
+        values("company_name").alias("company_values"),
+        values("months_in_production").alias("months_values"),
     )
     per = per.where(F.col("rows") >= 2)
     conflicting = (F.col("status_values") > 1) | (F.col("company_values") > 1) | (F.col("months_values") > 1)

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, checks, corrections, incremental, marts, rules
+from petrofold.plans import analysis, checks, corrections, filings, incremental, marts, rules
 from petrofold.session import work_path
 from tests.fixtures import golden_rows, write_tables
 
@@ -64,3 +64,11 @@ def test_partial_aggregates_hold_each_attribute_once(spark):
 def test_well_years_read_twice_are_stored_as_columns(spark, data_dir):
     files = marts.stored_well_years(spark, data_dir).inputFiles()
     assert files and all(f.endswith(".parquet") and "/stored/" in f for f in files)
+
+
+def test_comparing_repeated_reports_multiplies_no_rows(spark, data_dir):
+    found = filings.conflicting_duplicate_reports(spark, data_dir)
+    assert "Expand" not in plan(found)
+    assert {(r.api_well_number[-5], r.reporting_year, r.rows, r.status_values, r.company_values, r.months_values) for r in found.collect()} == {
+        ("1", 2009, 2, 2, 2, 2), ("3", 2010, 2, 2, 2, 1), ("4", 2010, 2, 2, 2, 1)
+    }
