@@ -5,8 +5,9 @@ import io
 
 import pytest
 
-from petrofold.plans import analysis, checks, corrections, filings, incremental, marts, rules
+from petrofold.plans import analysis, checks, corrections, filings, incremental, marts, rules, selective
 from petrofold.session import work_path
+from petrofold.sources.tables import read_table
 from tests.fixtures import golden_rows, write_tables
 
 
@@ -31,6 +32,11 @@ def test_report_rows_are_not_shuffled_to_meet_the_accepted_files(spark, data_dir
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
 
 
+def test_a_selective_refresh_does_not_shuffle_report_rows(spark, data_dir):
+    staged = plan(selective._stage({name: read_table(spark, data_dir, name) for name in selective.REPORTS}))
+    assert "BroadcastHashJoin" in staged and "SortMergeJoin" not in staged
+
+
 def test_type_curves_clean_the_reports_once(spark, data_dir):
     curves = analysis.type_curve_by_formation(spark, data_dir)
     assert not [f for f in curves.inputFiles() if "well_filings" in f]
