@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrofold.llm.tokens import IdEncoder
+from petrofold.llm.tokens import id_encoder
 
 # Documents whose last pieces are packed together; bounds a task's memory.
 PACKED_TOGETHER = 8192
@@ -87,7 +87,7 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = IdEncoder(tokenizer_file)
+        encoder = id_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []

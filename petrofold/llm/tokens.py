@@ -7,6 +7,7 @@ what it has encoded and asks the tokenizer library for new words only.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -54,6 +55,12 @@ class IdEncoder:
         return [b"".join(ids) for ids in self.memo.look_up(words)]
 
 
+@functools.lru_cache(maxsize=1)
+def id_encoder(path: str) -> IdEncoder:
+    """The encoder of this Python process, so that later tasks know the words of earlier ones."""
+    return IdEncoder(path)
+
+
 class TokenCounter:
     """Token counts of texts by a ``sentencepiece`` model file, without added tokens."""
 
