@@ -36,19 +36,37 @@ class WordMemo:
 class IdEncoder:
     """Token ids of texts by a ``tokenizers`` file, as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that drop white space and split words before merging.
+    For tokenizers that drop white space and split words before merging. New
+    words are encoded a hundred at a time, as one text with a control character
+    between them, whose token shows where the ids of each word end.
     """
 
+    _MARK = "\x01"
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self.tokenizer.encode(self._MARK, add_special_tokens=False).ids
         self.memo = WordMemo(self._encode)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        groups = [words[at : at + 100] for at in range(0, len(words), 100)]
+        out = []
+        for group, ids in zip(groups, self._ids([f" {self._MARK} ".join(g) for g in groups])):
+            marks = np.flatnonzero(np.isin(ids, self.mark))
+            if len(marks) != len(group) - 1:  # a word holds the mark itself
+                out += [found.tobytes() for found in self._ids(group)]
+                continue
+            data, start = ids.tobytes(), 0
+            for end in [*(4 * marks).tolist(), len(data)]:
+                out.append(data[start:end])
+                start = end + 4
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
