@@ -49,7 +49,8 @@ class IdEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.encode(self._MARK, add_special_tokens=False).ids
-        self.memo = WordMemo(self._encode)
+        # Every Python process of an executor has a memory of its own, so it stays small.
+        self.memo = WordMemo(self._encode, limit=250_000)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,8 +70,11 @@ class IdEncoder:
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        return [b"".join(ids) for ids in self.memo.look_up(words)]
+        out = []
+        for at in range(0, len(texts), 256):  # the words of so many texts are in memory at once
+            words = [t.replace("\n", " ").split(" ") for t in texts[at : at + 256]]
+            out += [b"".join(ids) for ids in self.memo.look_up(words)]
+        return out
 
 
 @functools.lru_cache(maxsize=1)

@@ -23,3 +23,10 @@ def test_words_encoded_together_have_their_own_ids():
     assert encoder._encode(words) == alone and encoder._encode(words[10:]) == alone[10:]
     assert len(asked) < 120
     assert encoder.encode([" ".join(words)] * 300) == [b"".join(alone)] * 300
+
+
+def test_a_process_keeps_a_bounded_number_of_words():
+    encoder = IdEncoder(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    for start in range(0, 300_000, 50_000):
+        encoder.encode([" ".join(map(str, range(start, start + 50_000)))])
+    assert len(encoder.memo.known) <= 250_000
