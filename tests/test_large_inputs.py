@@ -78,3 +78,17 @@ def test_comparing_repeated_reports_multiplies_no_rows(spark, data_dir):
     assert {(r.api_well_number[-5], r.reporting_year, r.rows, r.status_values, r.company_values, r.months_values) for r in found.collect()} == {
         ("1", 2009, 2, 2, 2, 2), ("3", 2010, 2, 2, 2, 1), ("4", 2010, 2, 2, 2, 1)
     }
+
+
+def test_histograms_of_volumes_sort_no_reports(spark, data_dir):
+    years = marts.current_well_years(spark, data_dir, ["months_in_production", *marts.MEASURES])
+    assert "HashAggregate" in plan(years) and "Sort" not in plan(years)
+    assert set(analysis.stored_well_years(spark, data_dir, marts.MEASURES).columns) == set(marts.MEASURES)
+
+
+def test_chosen_columns_hold_the_same_values(spark, sf001):
+    stage = marts.stage_filings(spark, sf001).cache()
+    whole = marts.dedup_rows(stage)
+    for columns in ([*marts.KEY, "well_status_code"], [*marts.KEY, "company_name"], [*marts.KEY, "oil_produced_bbl"], [*marts.KEY, "well_name", "town"]):
+        some = marts.dedup_rows(stage, columns)
+        assert sorted(some.collect(), key=str) == sorted(whole.select(columns).collect(), key=str)
