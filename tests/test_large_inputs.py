@@ -86,7 +86,7 @@ def test_histograms_of_volumes_sort_no_reports(spark, data_dir):
     assert set(analysis.stored_well_years(spark, data_dir, marts.MEASURES).columns) == set(marts.MEASURES)
 
 
-@pytest.mark.parametrize("job", [analysis.well_operator_changes])
+@pytest.mark.parametrize("job", [analysis.well_operator_changes, analysis.status_transitions])
 def test_changes_between_years_carry_no_other_attributes(spark, data_dir, job):
     sorted_rows = [line for line in plan(job(spark, data_dir)).splitlines() if "SortAggregate" in line]
     assert sorted_rows and not any("new_georeferenced_column" in line or "producing_formation" in line for line in sorted_rows)
