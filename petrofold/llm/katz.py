@@ -41,8 +41,12 @@ def tokens(text: str | None) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers as compressed bytes, first bytes first: high bytes are mostly alike."""
-    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+    """Numbers as compressed bytes, first bytes first: high bytes are mostly alike.
+
+    Low bytes seldom repeat in longer runs, so only runs of one byte are looked for.
+    """
+    squeeze = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return squeeze.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()) + squeeze.flush()
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -71,15 +75,25 @@ def _slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield part, slice(a, b)
 
 
+def _by_frequency(times: np.ndarray) -> np.ndarray:
+    """The places of words, the most frequent word first."""
+    return np.argsort(-times, kind="stable")
+
+
 def _chunks(rows: DataFrame) -> DataFrame:
-    """Texts put together: their distinct words, and each token's place among them."""
+    """Texts put together: their distinct words, how often each occurs, and each token's rank by frequency.
+
+    Most tokens have a low rank, which packs better than a place among the hashes.
+    """
 
     def chunk(ids: list, learn: list, found: list) -> pd.DataFrame:
-        words, at = np.unique(np.concatenate(found), return_inverse=True)
+        words, at, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        rank = np.empty(len(words), np.int32)
+        rank[_by_frequency(times)] = np.arange(len(words), dtype=np.int32)
         lengths = np.array([len(t) for t in found], np.int64)
         return pd.DataFrame({
             "chunk": [uuid.uuid4().hex], "size": [len(at)], "ids": [ids], "learn": [packed(np.array(learn, bool))],
-            "lengths": [packed(lengths)], "words": [packed_keys(words)], "tokens": [packed(at.astype(np.int32))],
+            "lengths": [packed(lengths)], "words": [packed_keys(words)], "times": [packed(times)], "tokens": [packed(rank[at])],
         })
 
     def put_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +110,7 @@ def _chunks(rows: DataFrame) -> DataFrame:
         if ids:
             yield chunk(ids, learn, found)
 
-    return rows.mapInPandas(put_together, "chunk string, size long, ids array<string>, learn binary, lengths binary, words binary, tokens binary")
+    return rows.mapInPandas(put_together, "chunk string, size long, ids array<string>, learn binary, lengths binary, words binary, times binary, tokens binary")
 
 
 class Chunk:
@@ -107,7 +121,8 @@ class Chunk:
     """
 
     def __init__(self, row):
-        self.words, self.token = unpacked_keys(row.words), unpacked(row.tokens, np.int32)
+        self.words = unpacked_keys(row.words)
+        self.token = _by_frequency(unpacked(row.times, np.int64)).astype(np.int32)[unpacked(row.tokens, np.int32)]
         self.lengths, self.learn = unpacked(row.lengths, np.int64), unpacked(row.learn, bool)
         self.before = np.append(np.int32(0), self.token[:-1])  # END is the least hash
         self.pairs, self.first, self.pair = np.unique(
@@ -130,7 +145,7 @@ def _asked(chunks: DataFrame, bits: int) -> DataFrame:
                         columns=["kind", "part", "chunk", "keys", "times"],
                     )
 
-    return chunks.select("chunk", "learn", "lengths", "words", "tokens").mapInPandas(ask, "kind int, part long, chunk string, keys binary, times binary")
+    return chunks.select("chunk", "learn", "lengths", "words", "times", "tokens").mapInPandas(ask, "kind int, part long, chunk string, keys binary, times binary")
 
 
 def _count(rows: pd.DataFrame) -> pd.DataFrame:

@@ -183,6 +183,15 @@ def test_language_model_counts_every_pair_of_words(spark, docs, pairs, monkeypat
     assert got == pytest.approx(plain.pair_scores(pairs, lambda i: i % 5 != 0, used[0]), rel=1e-9)
 
 
+def test_frequent_words_take_little_space(spark):
+    """Made-up text: the nth of 5000 words occurs about 20,000 / n times, in any order."""
+    words = np.random.default_rng(1).permutation(np.repeat(np.arange(1, 5001), 20_000 // np.arange(1, 5001)))
+    texts = spark.createDataFrame([("1", " ".join(f"w{n}" for n in words), True)], "id string, text string, learn boolean")
+    chunk = katz._chunks(texts).first()
+    assert len(chunk.tokens) + len(chunk.times) < 1.4 * len(words)
+    assert (katz.Chunk(chunk).words[katz.Chunk(chunk).token] == katz.tokens(" ".join(f"w{n}" for n in words))).all()
+
+
 def test_order_of_rare_words_matters(spark):
     """Made-up texts; each rare word is far below a ten-thousandth of all tokens."""
     rows = [(i, "common words again " * 2000) for i in range(10)] + [(10, "zorp quimble fandor"), (11, "zorp quimble fandor"), (12, "fandor quimble zorp")]
