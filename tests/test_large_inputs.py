@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from petrofold.operators import dedup
 from petrofold.plans import analysis, checks, corrections, filings, incremental, marts, rules, selective
 from petrofold.session import work_path
 from petrofold.sources.tables import read_table
@@ -98,3 +99,15 @@ def test_chosen_columns_hold_the_same_values(spark, sf001):
     for columns in ([*marts.KEY, "well_status_code"], [*marts.KEY, "company_name"], [*marts.KEY, "oil_produced_bbl"], [*marts.KEY, "well_name", "town"]):
         some = marts.dedup_rows(stage, columns)
         assert sorted(some.collect(), key=str) == sorted(whole.select(columns).collect(), key=str)
+
+
+def test_attributes_travel_as_one_text(spark):
+    """Made-up values, with the characters that part them, sort as the separate columns do."""
+    texts = [None, "", "a", "a\0", "a\0\1", "a\0\0b", "a\1", "ab", "\0", "0", "1", "é"]
+    rows = [(i % 7, i % 2, texts[i * 5 % 12], texts[i // 12]) for i in range(144)]
+    df = spark.createDataFrame(rows, "key long, n long, first string, second string")
+    found = dedup.pick_representative(df, ["key"], [dedup.desc("n")], ["first", "second"])
+    place = lambda text: (text is None, (text or "").encode())
+    best = {k: min((r for r in rows if r[0] == k), key=lambda r: (-r[1], place(r[2]), place(r[3]))) for k in range(7)}
+    assert {r.key: (r.first, r.second) for r in found.collect()} == {k: r[2:] for k, r in best.items()}
+    assert "_n_first" not in plan(found)
