@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petrofold.operators.quality import CustomCheck, check_unique_key, evaluate_custom, evaluate_suite
 from petrofold.plans.analysis import plugged_wells_producing
-from petrofold.plans.checks import built_relations, load_checks, reconcile_totals
+from petrofold.plans.checks import built_relations, checked_attributes, load_checks, reconcile_totals
 from petrofold.plans.contract import load_contract
 from petrofold.plans.ingest import accepted_filings
 from petrofold.plans.marts import MEASURES
@@ -52,8 +52,9 @@ def project_rules() -> list[CustomCheck]:
 
 def run_custom_checks(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """All declared tests and all rules of the project: failures and status of each."""
-    relations = built_relations(spark, data_dir, as_of)
-    declared = evaluate_suite(relations, load_checks(spark, data_dir), as_of=as_of)
+    checks = load_checks(spark, data_dir)
+    relations = built_relations(spark, data_dir, as_of, attributes=checked_attributes(checks))
+    declared = evaluate_suite(relations, checks, as_of=as_of)
     raw = accepted_filings(spark, data_dir).select(*load_contract(spark, data_dir).names)
     own = evaluate_custom({**relations, "annual_production": raw}, project_rules())
     named = declared.select(F.col("check_id").cast("string").alias("check_name"), "relation", "severity", "failures", "status")

@@ -111,3 +111,14 @@ def test_attributes_travel_as_one_text(spark):
     best = {k: min((r for r in rows if r[0] == k), key=lambda r: (-r[1], place(r[2]), place(r[3]))) for k in range(7)}
     assert {r.key: (r.first, r.second) for r in found.collect()} == {k: r[2:] for k, r in best.items()}
     assert "_n_first" not in plan(found)
+
+
+def test_checks_carry_only_the_attributes_they_read(spark, data_dir, monkeypatch):
+    seen = {}
+    evaluate = rules.evaluate_suite
+    monkeypatch.setattr(rules, "evaluate_suite", lambda relations, *more, **named: seen.update(relations) or evaluate(relations, *more, **named))
+    rules.run_custom_checks(spark, data_dir)
+    for relation in ("dedup_well_years", "build_dim_well", "build_fct_annual_production"):
+        assert not {"company_name", "county", "new_georeferenced_column"} & set(seen[relation].columns)
+    by_county = checks.Check(1, "build_dim_well", "county", "not_null", "warn")
+    assert checks.checked_attributes([by_county]) == ["well_status_code", "well_type_code", "county"]
