@@ -12,8 +12,9 @@ from petrofold.llm.rows import text_or_empty
 from petrofold.operators.lookup import broadcast_if_small
 from petrofold.session import shared_dir
 
-# Letters, digits and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII. Java matches the negated class of
+# all other characters several times slower.
+TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # So many posting lists of a phrase are intersected, from its rarest term on.
 LISTS = 2
 
@@ -127,7 +128,7 @@ def find_contamination(
         .join(broadcast_if_small(windows), "phrase")
         .groupBy("id", "row").agg(F.max("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
     )
-    every = docs.select(*_row_keys(id_col, text_col), F.size(terms_of(text_or_empty(text_col))).cast("long").alias("n_words")).alias("d")
+    every = docs.select(*_row_keys(id_col, text_col), F.regexp_count(text_or_empty(text_col), F.lit(TERM)).cast("long").alias("n_words")).alias("d")
     same = F.col("d.id").eqNullSafe(F.col("f.id")) & (F.col("d.row") == F.col("f.row"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     list_of = F.coalesce("items", F.array().cast("array<string>"))

@@ -2,10 +2,13 @@
 
 import random
 import re
+import string
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from petrofold.llm.phrases import find_contamination, find_phrases
+from petrofold.llm.phrases import find_contamination, find_phrases, terms_of
 from tests.llm.plain import ASCII_LOWER
 
 terms = lambda text: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate(ASCII_LOWER))
@@ -53,3 +56,26 @@ def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_contamination(docs, none).collect()] == [(1, 2, 0, 0, [], False)]
     assert find_contamination(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).collect() == []
+
+
+def test_word_characters(spark):
+    text = " ".join(f"a{chr(c)}B" for c in [*range(0x250), 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF])
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert table.select(terms_of(F.col("text"))).first()[0] == terms(text)
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert find_contamination(table, none).first().n_words == len(terms(text))
+
+
+def test_splitting_is_as_fast_as_finding_letters(spark):
+    texts = spark.range(0, 800, 1, 8).select(F.concat(F.col("id").cast("string"), F.repeat(F.lit(" The quick brown fox, it ran."), 1000)).alias("text")).cache()
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+
+    def seconds(words):
+        begun = time.perf_counter()
+        texts.agg(F.sum(F.size(words))).collect()
+        return time.perf_counter() - begun
+
+    ways = terms_of(F.col("text")), F.regexp_extract_all(lowered, F.lit("[a-z]+"), 0)
+    split, letters = (min(seconds(way) for _ in range(4)) for way in ways)
+    texts.unpersist()
+    assert split < 3 * letters
