@@ -67,7 +67,7 @@ def write_tables(base_dir: str, well_filings: pd.DataFrame, extra: dict[str, pd.
     """A data folder with the given report rows and the shared small tables of ``base_dir``."""
     out = tempfile.mkdtemp(prefix="petrofold-data-")
     for t in ["ingest_contract", "null_tokens", "check_suite"]:
-        shutil.copy(os.path.join(base_dir, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(base_dir, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
     pd.DataFrame(STATUS, columns=["status_code", "status_desc"]).to_parquet(os.path.join(out, "status_codes.parquet"))
     pd.DataFrame(TYPES, columns=["type_code", "type_desc"]).to_parquet(os.path.join(out, "type_codes.parquet"))
     wf = well_filings.copy()
